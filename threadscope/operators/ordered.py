@@ -57,7 +57,7 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], order_col: str, out_col: s
     blocks = blocks.select(*g, "_block",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy(*g, "_block").orderBy(order_col)
-    rows = rows.withColumn("_pos", F.row_number().over(within))
+    rows = rows.withColumn("_in_block", F.row_number().over(within))
     out = rows.join(blocks, [*g, "_block"], "left")
-    return (out.withColumn(out_col, (F.col("_before") + F.col("_pos")).cast("bigint"))
-            .drop("_block", "_before", "_pos"))
+    return (out.withColumn(out_col, (F.col("_before") + F.col("_in_block")).cast("bigint"))
+            .drop("_block", "_before", "_in_block"))

@@ -47,7 +47,7 @@ def sliding_from_base(base: DataFrame, base_ms: int, size_ms: int, slide_ms: int
     last = floor_to(F.col("window_start"), slide_ms, offset_ms)
     starts = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                    lambda k: last - k * F.lit(slide_ms)),
+                    lambda k: last - k.cast("bigint") * F.lit(slide_ms).cast("bigint")),
         lambda s: s + F.lit(size_ms) >= F.col("window_start") + F.lit(base_ms))
     fanned = base.select(F.explode(starts).alias("slide_start"), *keys, *sums)
     return (fanned.groupBy(F.col("slide_start").alias("window_start"), *keys)
@@ -62,7 +62,7 @@ def fan_out_to_sliding(df: DataFrame, start_col: str, base_ms: int, size_ms: int
     last = floor_to(F.col(start_col), slide_ms, offset_ms)
     starts = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                    lambda k: last - k * F.lit(slide_ms)),
+                    lambda k: last - k.cast("bigint") * F.lit(slide_ms).cast("bigint")),
         lambda s: s + F.lit(size_ms) >= F.col(start_col) + F.lit(base_ms))
     others = [c for c in df.columns if c != start_col]
     return df.select(F.explode(starts).alias(start_col), *others)
