@@ -10,10 +10,19 @@ Spark reports and compares the rows.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_SHARED = {"typed": "typed_archive.sql", "feed_typed": "typed_feed.sql"}
+# Shared steps, each bound as a CTE of that name when a query refers to it;
+# later steps may refer to earlier ones.
+_SHARED = {
+    "typed": "typed_archive.sql",
+    "feed_typed": "typed_feed.sql",
+    "valid": "influence_valid.sql",
+    "direct_credit": "direct_credit_rows.sql",
+    "nested_credit": "nested_credit_rows.sql",
+}
 
 
 def available() -> list[str]:
@@ -25,10 +34,13 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The self-contained reference query of one report."""
     body = (SQL_DIR / f"{name}.sql").read_text()
-    ctes = []
-    for cte, file_name in _SHARED.items():
+    needed = body
+    chosen = {}
+    for cte, file_name in reversed(list(_SHARED.items())):
         path = SQL_DIR / file_name
-        if cte in body and path.exists():
-            ctes.append(f"{cte} AS (\n{path.read_text()}\n)")
+        if re.search(rf"\b{cte}\b", needed) and path.exists():
+            chosen[cte] = path.read_text()
+            needed += chosen[cte]
+    ctes = [f"{cte} AS (\n{chosen[cte]}\n)" for cte in _SHARED if cte in chosen]
     prefix = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
     return f"{prefix}SELECT * FROM (\n{body}\n) AS report"
