@@ -22,6 +22,11 @@ _SHARED = {
     "valid": "influence_valid.sql",
     "direct_credit": "direct_credit_rows.sql",
     "nested_credit": "nested_credit_rows.sql",
+    "feed_ok": "feed_accepted_rows.sql",
+    "feed_valid": "feed_influence_valid.sql",
+    "feed_direct": "feed_direct_credit_rows.sql",
+    "feed_nested": "feed_nested_credit_rows.sql",
+    "feed_contrib": "feed_contributions.sql",
 }
 
 
