@@ -133,6 +133,9 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
     reader = (spark.read.schema(RAW_SCHEMA)
               .option("header", True).option("quote", '"').option("escape", '"')
               .option("mode", "PERMISSIVE").option("multiLine", multi_line)
+              # an empty field is an empty text; only a record that ends early has NULLs
+              .option("nullValue", "\u0000<null>\u0000").option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("enforceSchema", True))
     df = reader.csv(paths)
     rid = F.monotonically_increasing_id()
@@ -159,7 +162,8 @@ def write_csv_files(raw: DataFrame, path: str) -> None:
     """Write raw records back as CSV with a header, one folder of part files."""
     (raw.select(*RAW_FIELDS).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""')
+     .option("emptyValue", '""').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

@@ -60,7 +60,10 @@ def reject_reason(payload: Column | str = "payload") -> Column:
     payload = F.col(payload) if isinstance(payload, str) else payload
     v = F.try_parse_json(payload)
     keys = F.json_object_keys(payload)
-    is_object = v.isNotNull() & keys.isNotNull()
+    # The parser stops after the first value, so trailing text is caught by
+    # requiring the payload to be exactly one element when wrapped in brackets.
+    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    is_object = v.isNotNull() & keys.isNotNull() & single
     fields_ok = F.lit(True)
     for name in RAW_FIELDS:
         fields_ok = fields_ok & _field_ok(v, name)
