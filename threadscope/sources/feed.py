@@ -55,10 +55,14 @@ def _field_ok(v: Column, name: str) -> Column:
     return absent_or_null | F.coalesce(ok, F.lit(False))
 
 
-def reject_reason(payload: Column | str = "payload") -> Column:
-    """'invalid', 'unknown_field' or NULL (accepted) for a message payload."""
+def reject_reason(payload: Column | str = "payload", parsed: Column | None = None) -> Column:
+    """'invalid', 'unknown_field' or NULL (accepted) for a message payload.
+
+    ``parsed`` is the payload already parsed as a variant; pass a column that
+    holds it so that the text is parsed once per message, not once per check.
+    """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(payload)
+    v = F.try_parse_json(payload) if parsed is None else parsed
     keys = F.json_object_keys(payload)
     # The parser stops after the first value, so trailing text is caught by
     # requiring the payload to be exactly one element when wrapped in brackets.
@@ -106,8 +110,20 @@ def decoded_projection(v: Column) -> list[Column]:
 
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Raw messages with their reject ``reason`` (NULL when accepted)."""
-    return raw.withColumn("reason", reject_reason("payload"))
+    """Raw messages with the parsed payload ``_v`` and the reject ``reason``."""
+    parsed = raw.withColumn("_v", F.try_parse_json("payload"))
+    return parsed.withColumn("reason", reject_reason("payload", F.col("_v")))
+
+
+def _keep_if(classified: DataFrame, condition: Column, row: Column) -> DataFrame:
+    """Rows of ``row`` (a struct) for messages meeting ``condition``.
+
+    Written as an inline of a zero-or-one element array rather than a filter:
+    a filter would be pushed below the projection that parses the payload,
+    and the optimizer would then copy the parse into every check.
+    """
+    kept = F.filter(F.array(F.when(condition, row)), lambda x: x.isNotNull())
+    return classified.select(F.inline(kept))
 
 
 def accepted(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -115,20 +131,18 @@ def accepted(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
     ``extra`` names raw columns to keep (such as ``published_at``).
     """
-    extra = extra or []
-    v = F.try_parse_json("payload")
-    return (classify(raw).where(F.col("reason").isNull())
-            .select(F.col("topic_partition").cast("int").alias("topic_partition"),
-                    F.col("msg_offset").cast("bigint").alias("msg_offset"),
-                    *[F.col(c) for c in extra], *decoded_projection(v)))
+    row = F.struct(F.col("topic_partition").cast("int").alias("topic_partition"),
+                   F.col("msg_offset").cast("bigint").alias("msg_offset"),
+                   *[F.col(c) for c in (extra or [])], *decoded_projection(F.col("_v")))
+    return _keep_if(classify(raw), F.col("reason").isNull(), row)
 
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the reason and the payload as sent."""
-    return (classify(raw).where(F.col("reason").isNotNull())
-            .select(F.col("topic_partition").cast("int").alias("topic_partition"),
-                    F.col("msg_offset").cast("bigint").alias("msg_offset"),
-                    "reason", "payload"))
+    row = F.struct(F.col("topic_partition").cast("int").alias("topic_partition"),
+                   F.col("msg_offset").cast("bigint").alias("msg_offset"),
+                   F.col("reason"), F.col("payload"))
+    return _keep_if(classify(raw), F.col("reason").isNotNull(), row)
 
 
 def encode(comments: DataFrame) -> Column:
