@@ -103,3 +103,16 @@ def test_only_expected_replies_are_credited(thread):
 def test_pick_bonus_truncates(thread):
     likes = {r["line_no"]: r["likes"] for r in influence.valid_rows(thread).collect()}
     assert likes[1] == 20 and likes[9] == 9 and likes[3] == 99
+
+
+def test_as_coded_rankings(thread):
+    from threadscope.plans import as_coded
+    out = as_coded.rankings(thread)
+    day = {}
+    for r in out["1d"].orderBy("closed_at", "rank").collect():
+        day.setdefault(r["closed_at"], []).append((r["user_id"], r["score"], r["likes"], r["replies"]))
+    assert day == {
+        1514851200000: [(1, 7.699999999999999, 21, 2), (2, 0.0, 50, 0), (5, 0.0, 9, 0)],
+        1514937900000: [(2, 0.7, 0, 1), (6, 0.0, 3, 0)],
+    }
+    assert out["7d"].count() == 0 and out["28d"].count() == 0

@@ -41,7 +41,7 @@ def direct_credits(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFram
     """Credits of first-level replies to the author of the direct comment answered.
 
     Output: scope, seq, comment_id, root_id, credited_user_id, created_at,
-    root_created_at (the credited direct comment's time).
+    root_created_at and root_seq (the credited direct comment's time and position).
     """
     scope = list(scope)
     roots = valid.where(F.col("depth") == 1).select(
@@ -53,7 +53,7 @@ def direct_credits(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFram
     cond = [F.col(c) == F.col(f"_r_{c}") for c in scope]
     cond += [F.col("in_reply_to") == F.col("_root_id"), F.col("_root_seq") < F.col(seq)]
     matched = replies.join(roots, cond, "inner")
-    latest = F.max_by(F.struct("_root_user", "_root_created"), F.col("_root_seq"))
+    latest = F.max_by(F.struct("_root_user", "_root_created", "_root_seq"), F.col("_root_seq"))
     picked = (matched.groupBy(*scope, seq)
               .agg(F.first("comment_id").alias("comment_id"),
                    F.first("in_reply_to").alias("root_id"),
@@ -61,7 +61,8 @@ def direct_credits(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFram
                    latest.alias("_p")))
     return picked.select(*scope, seq, "comment_id", "root_id",
                          F.col("_p._root_user").alias("credited_user_id"), "created_at",
-                         F.col("_p._root_created").alias("root_created_at"))
+                         F.col("_p._root_created").alias("root_created_at"),
+                         F.col("_p._root_seq").alias("root_seq"))
 
 
 def nested_credits(valid: DataFrame, direct: DataFrame, scope: Sequence[str], seq: str) -> DataFrame:
@@ -74,19 +75,21 @@ def nested_credits(valid: DataFrame, direct: DataFrame, scope: Sequence[str], se
     parents = direct.select(
         *[F.col(c).alias(f"_p_{c}") for c in scope],
         F.col("comment_id").alias("_parent_id"), F.col(seq).alias("_parent_seq"),
-        F.col("root_id").alias("_root_id"), F.col("credited_user_id").alias("_user"))
+        F.col("root_id").alias("_root_id"), F.col("credited_user_id").alias("_user"),
+        F.col("root_seq").alias("_root_seq"))
     replies = valid.where(F.col("depth") == 3).select(*scope, seq, "comment_id", "in_reply_to",
                                                       "created_at")
     cond = [F.col(c) == F.col(f"_p_{c}") for c in scope]
     cond += [F.col("in_reply_to") == F.col("_parent_id"), F.col("_parent_seq") < F.col(seq)]
     matched = replies.join(parents, cond, "inner")
-    latest = F.max_by(F.struct("_root_id", "_user"), F.col("_parent_seq"))
+    latest = F.max_by(F.struct("_root_id", "_user", "_root_seq"), F.col("_parent_seq"))
     picked = (matched.groupBy(*scope, seq)
               .agg(F.first("comment_id").alias("comment_id"),
                    F.first("created_at").alias("created_at"),
                    latest.alias("_p")))
     return picked.select(*scope, seq, "comment_id", F.col("_p._root_id").alias("root_id"),
-                         F.col("_p._user").alias("credited_user_id"), "created_at")
+                         F.col("_p._user").alias("credited_user_id"), "created_at",
+                         F.col("_p._root_seq").alias("root_seq"))
 
 
 def first_comment_flags(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFrame:

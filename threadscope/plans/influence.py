@@ -160,14 +160,15 @@ def influence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-level replies credited to the direct comment's author."""
     valid = valid_rows(tables.typed_archive(spark, data_dir))
-    return credits.direct_credits(valid, ARCHIVE_SCOPE, ARCHIVE_SEQ).drop("root_created_at")
+    return credits.direct_credits(valid, ARCHIVE_SCOPE, ARCHIVE_SEQ).drop("root_created_at",
+                                                                          "root_seq")
 
 
 def nested_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-level replies credited to the thread root's author."""
     valid = valid_rows(tables.typed_archive(spark, data_dir))
     direct = credits.direct_credits(valid, ARCHIVE_SCOPE, ARCHIVE_SEQ)
-    return credits.nested_credits(valid, direct, ARCHIVE_SCOPE, ARCHIVE_SEQ)
+    return credits.nested_credits(valid, direct, ARCHIVE_SCOPE, ARCHIVE_SEQ).drop("root_seq")
 
 
 def returning_authors(spark: SparkSession, data_dir: str) -> DataFrame:
