@@ -92,3 +92,27 @@ def test_credits_resume_exactly_once(spark, small_dir, scratch_dir):
                             "credited_user_id", "created_at")
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_late_audit_accounts_for_every_dropped_message(spark, small_dir, scratch_dir):
+    from threadscope.streaming import lateness
+    raw = split_feed(spark, small_dir, f"{scratch_dir}/feed", parts=6)
+
+    def decoded():
+        return feed.accepted(common.file_feed(spark, f"{scratch_dir}/feed", max_files_per_trigger=1))
+
+    counts = live_articles.start_counts(decoded(), "1h", f"{scratch_dir}/out", f"{scratch_dir}/c1")
+    audit = lateness.start_late_audit(decoded(), f"{scratch_dir}/audit", f"{scratch_dir}/c2")
+    common.run_available([counts, audit])
+    late = lateness.read_late(spark, f"{scratch_dir}/audit")
+    batch = feed.accepted(raw)
+    clock = batch.agg(F.max(F.unix_millis("created_at"))).first()[0]
+    closed = articles.article_counts(batch, "1h").where(F.col("window_start") + 3600 * 1000 <= clock)
+    dropped = articles.article_counts(
+        batch.join(late.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"]), "1h")
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    expected = (closed.join(dropped.withColumnRenamed("n", "d"), ["window_start", "article_id"], "left")
+                .select("window_start", "article_id",
+                        (F.col("n") - F.coalesce(F.col("d"), F.lit(0))).alias("n"))
+                .where(F.col("n") > 0))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

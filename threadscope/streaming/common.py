@@ -53,7 +53,8 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("value").cast("string").alias("payload"))
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch folder was completely written (its success marker exists)."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,7 +73,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
-        if _committed(batch.sparkSession, folder):
+        if committed(batch.sparkSession, folder):
             return
         out = transform(batch) if transform else batch
         if single_file:

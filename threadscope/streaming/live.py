@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadscope.session import scratch_path
 from threadscope.sources import feed, tables
-from threadscope.streaming import activity, articles, common, influence, ingest
+from threadscope.streaming import activity, articles, common, influence, ingest, lateness
 
 
 def _feed_glob(data_dir: str) -> str:
@@ -161,3 +161,11 @@ def stream_top_users_28d(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and 28-day top users from the topic, tagged by horizon."""
     return _user_rankings(spark, data_dir, ["1d", "7d", "28d"])
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the live windowed jobs dropped as late, with the watermark they met."""
+    run = scratch_path(spark, "stream-late-rows")
+    q = lateness.start_late_audit(_decoded(spark, data_dir), f"{run}/audit", f"{run}/checkpoint")
+    common.run_available([q])
+    return lateness.read_late(spark, f"{run}/audit")
