@@ -55,8 +55,10 @@ def day_state(typed: DataFrame, origin: str = "2018-01-01") -> tuple[DataFrame,
     every closed day.
     """
     o = origin_ms(origin)
-    valid = credits.influence_rows(typed, [*SCOPE, SEQ]).withColumn(
-        "_c", F.floor((F.unix_millis("created_at") - F.lit(o)) / F.lit(DAY_MS)).cast("int"))
+    # the valid rows are read by the period assignment and by four joins:
+    # materialise them once
+    valid = cut_lineage(credits.influence_rows(typed, [*SCOPE, SEQ]).withColumn(
+        "_c", F.floor((F.unix_millis("created_at") - F.lit(o)) / F.lit(DAY_MS)).cast("int")))
     placed = cut_lineage(rollover.assign_open_period(
         valid.select(*SCOPE, SEQ, "_c"), SCOPE, SEQ, "_c").drop("_c"))
     rows = valid.join(placed, [*SCOPE, SEQ])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threadscope.functions.scoring import exact_score
 from threadscope.functions.timeparts import DAY_MS, floor_to, origin_ms, utc_day, window_start_ms
 from threadscope.operators import credits, topk
+from threadscope.session import cut_lineage
 from threadscope.sources import tables
 
 ARCHIVE_SCOPE = ["file_name"]
@@ -28,9 +29,22 @@ PERIOD_DAYS = {"1d": 1, "7d": 7, "28d": 28}
 
 
 def valid_rows(typed: DataFrame, scope=ARCHIVE_SCOPE, seq=ARCHIVE_SEQ) -> DataFrame:
+    """Influence rows of typed comments; rows that already are influence rows pass through."""
+    if "likes" in typed.columns and "recommendations" not in typed.columns:
+        return typed
     return credits.influence_rows(typed, [*scope, seq])
 
 
+def stable_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence rows of a data folder, typed once and kept in the checkpoint folder.
+
+    The crediting joins read the valid rows three times; materialising the
+    narrow valid rows once replaces three scans and typings of the raw archive
+    by one, and cuts the lineage so a lost executor re-reads the checkpoint.
+    """
+    return cut_lineage(valid_rows(tables.typed_archive(spark, data_dir)))
+
+
 def reply_credits(valid: DataFrame, scope=ARCHIVE_SCOPE, seq=ARCHIVE_SEQ) -> DataFrame:
     """Direct and nested credits together: scope, seq, created_at, credited_user_id, depth."""
     direct = credits.direct_credits(valid, scope, seq)
@@ -159,14 +173,14 @@ def influence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-level replies credited to the direct comment's author."""
-    valid = valid_rows(tables.typed_archive(spark, data_dir))
+    valid = stable_valid_rows(spark, data_dir)
     return credits.direct_credits(valid, ARCHIVE_SCOPE, ARCHIVE_SEQ).drop("root_created_at",
                                                                           "root_seq")
 
 
 def nested_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-level replies credited to the thread root's author."""
-    valid = valid_rows(tables.typed_archive(spark, data_dir))
+    valid = stable_valid_rows(spark, data_dir)
     direct = credits.direct_credits(valid, ARCHIVE_SCOPE, ARCHIVE_SEQ)
     return credits.nested_credits(valid, direct, ARCHIVE_SCOPE, ARCHIVE_SEQ).drop("root_seq")
 
@@ -187,7 +201,7 @@ def daily_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_user_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited replies per user and UTC day of the reply."""
-    valid = valid_rows(tables.typed_archive(spark, data_dir))
+    valid = stable_valid_rows(spark, data_dir)
     return (reply_credits(valid)
             .groupBy(window_start_ms("created_at", DAY_MS).alias("window_start"),
                      F.col("credited_user_id").alias("user_id"))
@@ -195,39 +209,39 @@ def daily_user_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores(tables.typed_archive(spark, data_dir), "1d")
+    return scores(stable_valid_rows(spark, data_dir), "1d")
 
 
 def weekly_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores(tables.typed_archive(spark, data_dir), "7d")
+    return scores(stable_valid_rows(spark, data_dir), "7d")
 
 
 def monthly_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores(tables.typed_archive(spark, data_dir), "28d")
+    return scores(stable_valid_rows(spark, data_dir), "28d")
 
 
 def top_users_1d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_users(tables.typed_archive(spark, data_dir), "1d")
+    return top_users(stable_valid_rows(spark, data_dir), "1d")
 
 
 def top_users_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_users(tables.typed_archive(spark, data_dir), "7d")
+    return top_users(stable_valid_rows(spark, data_dir), "7d")
 
 
 def top_users_28d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_users(tables.typed_archive(spark, data_dir), "28d")
+    return top_users(stable_valid_rows(spark, data_dir), "28d")
 
 
 def combined_user_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combined_rankings(tables.typed_archive(spark, data_dir))
+    return combined_rankings(stable_valid_rows(spark, data_dir))
 
 
 def best_daily_score_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_daily_entries(tables.typed_archive(spark, data_dir))
+    return best_daily_entries(stable_valid_rows(spark, data_dir))
 
 
 def reply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_quantiles(tables.typed_archive(spark, data_dir))
+    return delay_quantiles(stable_valid_rows(spark, data_dir))
 
 
 def orphan_replies(spark: SparkSession, data_dir: str) -> DataFrame:

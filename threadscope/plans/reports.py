@@ -100,7 +100,7 @@ def slot_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """User rankings as text lines, per horizon and period."""
-    return user_lines(influence.combined_rankings(tables.typed_archive(spark, data_dir)))
+    return user_lines(influence.combined_rankings(influence.stable_valid_rows(spark, data_dir)))
 
 
 def write_article_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:
