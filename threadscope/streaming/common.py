@@ -62,23 +62,31 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 single_file: bool = False) -> Callable[[DataFrame, int], None]:
+                 single_file: bool = False, reuse: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch once to ``path/batch_id=<n>``.
 
     A batch replayed after a failure finds its folder already committed (the
     content is the same, being computed from the same offsets) and is not
     written again, so downstream readers of ``path`` never see a batch twice.
     ``single_file`` keeps a batch in one file, so a downstream stream never
-    reads half of it in one trigger and the rest in the next.
+    reads half of it in one trigger and the rest in the next. ``reuse``
+    persists the micro-batch while ``transform`` reads it more than once, so
+    the batch's stateful operators run once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
         if committed(batch.sparkSession, folder):
             return
-        out = transform(batch) if transform else batch
-        if single_file:
-            out = out.coalesce(1)
-        out.write.mode("overwrite").parquet(folder)
+        if reuse:
+            batch = batch.persist()
+        try:
+            out = transform(batch) if transform else batch
+            if single_file:
+                out = out.coalesce(1)
+            out.write.mode("overwrite").parquet(folder)
+        finally:
+            if reuse:
+                batch.unpersist()
     return write
 
 

@@ -122,9 +122,14 @@ def slot_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reply credits computed continuously, one per credited reply."""
+    """Reply credits computed continuously, one per credited reply.
+
+    The crediting joins read the message stream several times, so they read
+    the typed comment table the ingest job appends (each message decoded once)
+    rather than decoding the topic once per join input.
+    """
     run = scratch_path(spark, "stream-reply-credits")
-    q = influence.start_credits(_decoded(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+    q = influence.start_credits(_ingested(spark, data_dir, run), f"{run}/out", f"{run}/checkpoint")
     common.run_available([q])
     return common.read_batches(spark, f"{run}/out", influence.CREDIT_SCHEMA)
 
@@ -133,7 +138,7 @@ def _user_rankings(spark: SparkSession, data_dir: str, periods: list[str]) -> Da
     run = scratch_path(spark, "stream-top-users")
     contrib = f"{run}/contributions"
     common.run_available([influence.start_contributions(
-        _decoded(spark, data_dir), contrib, f"{run}/checkpoints/contributions")])
+        _ingested(spark, data_dir, run), contrib, f"{run}/checkpoints/contributions")])
     stream = influence.contribution_stream(spark, contrib)
     qs = [influence.start_rankings(stream, p, f"{run}/reports/{p}", f"{run}/checkpoints/{p}")
           for p in periods]
