@@ -116,3 +116,20 @@ def test_late_audit_accounts_for_every_dropped_message(spark, small_dir, scratch
                         (F.col("n") - F.coalesce(F.col("d"), F.lit(0))).alias("n"))
                 .where(F.col("n") > 0))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_bounded_disorder_on_approval_time(spark, small_dir, scratch_dir):
+    raw = tables.raw_feed(spark, small_dir)
+    decoded = feed.accepted(common.file_feed(spark, small_dir + "/comment_feed.parque[t]"))
+    q = live_articles.start_counts(decoded, "1h", f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+                                   time_col="approved_at", delay="5 seconds")
+    common.run_available([q])
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    batch = feed.accepted(raw)
+    clock = batch.agg(F.max(F.unix_millis("approved_at"))).first()[0] - 5000
+    expected = (batch.groupBy((F.unix_millis("approved_at") - F.pmod(F.unix_millis("approved_at"),
+                                                                      F.lit(3600 * 1000))).alias("window_start"),
+                              "article_id").count().withColumnRenamed("count", "n")
+                .where(F.col("window_start") + 3600 * 1000 <= clock))
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

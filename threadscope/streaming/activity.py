@@ -26,11 +26,16 @@ SLOT_SCHEMA = T.StructType([
 ])
 
 
-def windowed_slots(decoded: DataFrame, horizon: str, zone: str = "UTC") -> DataFrame:
-    """Streaming direct-comment counts per closed window and slot."""
-    daily = (decoded.withWatermark("created_at", "0 seconds")
-             .groupBy(F.window("created_at", "1 day").alias("w"),
-                      slot_of_day("created_at", zone).alias("slot"))
+def windowed_slots(decoded: DataFrame, horizon: str, zone: str = "UTC",
+                   time_col: str = "created_at", delay: str = "0 seconds") -> DataFrame:
+    """Streaming direct-comment counts per closed window and slot.
+
+    ``time_col`` and ``delay`` choose the event time and its tolerated
+    disorder, as for the article windows.
+    """
+    daily = (decoded.withWatermark(time_col, delay)
+             .groupBy(F.window(time_col, "1 day").alias("w"),
+                      slot_of_day(time_col, zone).alias("slot"))
              .agg(F.count_if(F.col("depth") == 1).alias("n")))
     spec = HORIZONS[horizon]
     if spec is not None:
@@ -42,8 +47,9 @@ def windowed_slots(decoded: DataFrame, horizon: str, zone: str = "UTC") -> DataF
 
 
 def start_slots(decoded: DataFrame, horizon: str, out_path: str, checkpoint_path: str,
-                trigger: dict | None = None) -> StreamingQuery:
+                trigger: dict | None = None, zone: str = "UTC", time_col: str = "created_at",
+                delay: str = "0 seconds") -> StreamingQuery:
     """Append closed-window slot counts of one horizon to a Parquet table."""
-    return (windowed_slots(decoded, horizon).writeStream.format("parquet")
+    return (windowed_slots(decoded, horizon, zone, time_col, delay).writeStream.format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint_path)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())

@@ -37,10 +37,16 @@ RANK_SCHEMA = T.StructType([
 ])
 
 
-def windowed_counts(decoded: DataFrame, horizon: str) -> DataFrame:
-    """Streaming counts per closed window and article: window_start, article_id, n."""
-    hourly = (decoded.withWatermark("created_at", "0 seconds")
-              .groupBy(F.window("created_at", "1 hour").alias("w"), "article_id")
+def windowed_counts(decoded: DataFrame, horizon: str, time_col: str = "created_at",
+                    delay: str = "0 seconds") -> DataFrame:
+    """Streaming counts per closed window and article: window_start, article_id, n.
+
+    Event time is ``time_col`` with ``delay`` of tolerated disorder: by
+    default the creation time with none; ``approved_at`` with "5 seconds" is
+    the alternative bounded-disorder setting.
+    """
+    hourly = (decoded.withWatermark(time_col, delay)
+              .groupBy(F.window(time_col, "1 hour").alias("w"), "article_id")
               .agg(F.count(F.lit(1)).alias("n")))
     spec = HORIZONS[horizon]
     if spec is not None:
@@ -51,18 +57,20 @@ def windowed_counts(decoded: DataFrame, horizon: str) -> DataFrame:
 
 
 def start_counts(decoded: DataFrame, horizon: str, out_path: str, checkpoint_path: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, time_col: str = "created_at",
+                 delay: str = "0 seconds") -> StreamingQuery:
     """Append closed-window counts of one horizon to a Parquet table."""
-    return (windowed_counts(decoded, horizon).writeStream.format("parquet")
+    return (windowed_counts(decoded, horizon, time_col, delay).writeStream.format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint_path)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_ranking(decoded: DataFrame, horizon: str, out_path: str, checkpoint_path: str,
-                  trigger: dict | None = None, k: int = 3) -> StreamingQuery:
+                  trigger: dict | None = None, k: int = 3, time_col: str = "created_at",
+                  delay: str = "0 seconds") -> StreamingQuery:
     """Rank each closed window's articles and append the top ``k`` per batch."""
     rank: Callable[[DataFrame], DataFrame] = lambda batch: rank_articles(batch, k)
-    return (windowed_counts(decoded, horizon).writeStream
+    return (windowed_counts(decoded, horizon, time_col, delay).writeStream
             .foreachBatch(batch_writer(out_path, rank))
             .option("checkpointLocation", checkpoint_path)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())

@@ -101,6 +101,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*[f.name for f in schema.fields])
 
 
+def start_console(df: DataFrame, trigger: dict | None = None, mode: str = "append",
+                  checkpoint_path: str | None = None) -> StreamingQuery:
+    """Print every micro-batch of a streaming report to the driver's console."""
+    writer = df.writeStream.format("console").outputMode(mode).option("truncate", False)
+    if checkpoint_path:
+        writer = writer.option("checkpointLocation", checkpoint_path)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_available(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with the ``availableNow`` trigger to finish."""
     for q in queries:
