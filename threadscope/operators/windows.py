@@ -66,3 +66,16 @@ def fan_out_to_sliding(df: DataFrame, start_col: str, base_ms: int, size_ms: int
         lambda s: s + F.lit(size_ms) >= F.col(start_col) + F.lit(base_ms))
     others = [c for c in df.columns if c != start_col]
     return df.select(F.explode(starts).alias(start_col), *others)
+
+
+def closed_windows(windowed: DataFrame, events: DataFrame, size_ms: int,
+                   ts: str = "created_at") -> DataFrame:
+    """Windows of ``windowed`` that end at or before the latest event time.
+
+    The latest time is one scalar, aggregated across the cluster and used as
+    a literal in the filter.
+    """
+    latest = events.agg(F.max(F.unix_millis(ts))).first()[0]
+    if latest is None:
+        return windowed.limit(0)
+    return windowed.where(F.col("window_start") + F.lit(size_ms) <= F.lit(latest))

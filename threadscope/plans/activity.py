@@ -28,14 +28,19 @@ def slot_counts(comments: DataFrame, zone: str = "UTC", slot_hours: int = SLOT_H
         "window_start", "slot", "n")
 
 
-def slot_windows(comments: DataFrame, horizon: str = "1d", zone: str = "UTC") -> DataFrame:
-    """Slot counts over windows of ``horizon`` days sliding by one day."""
+def slot_windows(comments: DataFrame, horizon: str = "1d", zone: str = "UTC",
+                 closed_only: bool = False) -> DataFrame:
+    """Slot counts over windows of ``horizon`` days sliding by one day.
+
+    ``closed_only`` keeps windows ending at or before the latest comment time
+    (of any depth).
+    """
     days = HORIZON_DAYS[horizon]
-    daily = slot_counts(comments, zone)
-    if days == 1:
-        return daily
-    return windows.sliding_from_base(daily, DAY_MS, days * DAY_MS, DAY_MS, ["slot"], ["n"]) \
-        .select("window_start", "slot", "n")
+    out = slot_counts(comments, zone)
+    if days > 1:
+        out = windows.sliding_from_base(out, DAY_MS, days * DAY_MS, DAY_MS, ["slot"], ["n"]) \
+            .select("window_start", "slot", "n")
+    return windows.closed_windows(out, comments, days * DAY_MS) if closed_only else out
 
 
 def as_histogram(counts: DataFrame) -> DataFrame:

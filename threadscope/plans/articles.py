@@ -24,15 +24,21 @@ HORIZONS = {
 TOP_K = 3
 
 
-def article_counts(comments: DataFrame, horizon: str = "1h") -> DataFrame:
-    """Comments per article and window: ``window_start, article_id, n``."""
+def article_counts(comments: DataFrame, horizon: str = "1h", closed_only: bool = False) -> DataFrame:
+    """Comments per article and window: ``window_start, article_id, n``.
+
+    All windows are returned; ``closed_only`` keeps those ending at or before
+    the latest comment time, as a live job would have emitted them.
+    """
     size, slide, base_ms = HORIZONS[horizon]
     base = windows.tumbling(comments.select("created_at", "article_id"), "created_at",
                             base_ms, ["article_id"])
     if size == base_ms and slide == base_ms:
-        return base.select("window_start", "article_id", "n")
-    rolled = windows.sliding_from_base(base, base_ms, size, slide, ["article_id"], ["n"])
-    return rolled.select("window_start", "article_id", "n")
+        out = base.select("window_start", "article_id", "n")
+    else:
+        out = windows.sliding_from_base(base, base_ms, size, slide, ["article_id"], ["n"]) \
+            .select("window_start", "article_id", "n")
+    return windows.closed_windows(out, comments, size) if closed_only else out
 
 
 def rank_articles(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -41,9 +47,10 @@ def rank_articles(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("window_start", "rank", "article_id", "n")
 
 
-def top_articles(comments: DataFrame, horizon: str = "1h", k: int = TOP_K) -> DataFrame:
+def top_articles(comments: DataFrame, horizon: str = "1h", k: int = TOP_K,
+                 closed_only: bool = False) -> DataFrame:
     """The ``k`` most-commented articles of every window of a horizon."""
-    return rank_articles(article_counts(comments, horizon), k)
+    return rank_articles(article_counts(comments, horizon, closed_only), k)
 
 
 def depth_profile(comments: DataFrame) -> DataFrame:

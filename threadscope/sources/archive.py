@@ -167,13 +167,28 @@ def write_csv_files(raw: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
+class ArchiveRejected(ValueError):
+    """Raised by a strict load when some records cannot be typed."""
+
+
+def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str,
+           on_error: str = "quarantine") -> None:
     """Type an archive and write the typed table and the quarantine table.
 
     Both outputs are replaced, so rerunning on the same files gives the same
     tables. The typed table is partitioned by UTC creation date so that the
-    time-windowed reports prune whole days.
+    time-windowed reports prune whole days. With ``on_error="fail"`` a load
+    that finds any untypeable record writes nothing and raises instead, as a
+    strict loader would.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    if on_error == "fail":
+        first = rejects(raw).select("file_name", "line_no", "reason").limit(1).collect()
+        if first:
+            bad = first[0]
+            raise ArchiveRejected(
+                f"{bad['file_name']} record {bad['line_no']} cannot be typed ({bad['reason']})")
     typed = accepted(raw).withColumn("created_date", utc_day("created_at"))
     typed.write.mode("overwrite").partitionBy("created_date").parquet(typed_path)
     rejects(raw).write.mode("overwrite").parquet(quarantine_path)
