@@ -133,3 +133,19 @@ def test_bounded_disorder_on_approval_time(spark, small_dir, scratch_dir):
                 .where(F.col("window_start") + 3600 * 1000 <= clock))
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_reply_horizon_bounds_crediting(spark, small_dir, scratch_dir):
+    raw = split_feed(spark, small_dir, f"{scratch_dir}/feed", parts=3)
+
+    def decoded():
+        return feed.accepted(common.file_feed(spark, f"{scratch_dir}/feed", max_files_per_trigger=1))
+
+    common.run_available([influence.start_credits(decoded(), f"{scratch_dir}/all", f"{scratch_dir}/c1")])
+    common.run_available([influence.start_credits(decoded(), f"{scratch_dir}/near", f"{scratch_dir}/c2",
+                                                  reply_horizon="2 hours")])
+    every = common.read_batches(spark, f"{scratch_dir}/all", influence.CREDIT_SCHEMA)
+    near = common.read_batches(spark, f"{scratch_dir}/near", influence.CREDIT_SCHEMA)
+    assert 0 < near.count() < every.count()
+    assert near.exceptAll(every).count() == 0
+    assert raw.count() > 0
