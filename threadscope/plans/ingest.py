@@ -76,9 +76,16 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def duplicates(typed: DataFrame) -> DataFrame:
-    """Comment ids held by several archive records: copies, versions and files."""
+    """Comment ids held by several archive records: copies, versions and files.
+
+    Ids are counted first (a shuffle of ids only); only rows of repeated ids
+    then travel with their full content to be compared.
+    """
+    repeated = (typed.groupBy("comment_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("comment_id"))
+    candidates = typed.join(repeated, "comment_id", "left_semi")
     content = F.struct(*[F.col(c) for c in TYPED_COLUMNS])
-    per_version = (typed.groupBy("comment_id", content.alias("content"), "file_name")
+    per_version = (candidates.groupBy("comment_id", content.alias("content"), "file_name")
                    .agg(F.count(F.lit(1)).alias("rows")))
     return (per_version.groupBy("comment_id")
             .agg(F.sum("rows").alias("copies"),
