@@ -149,3 +149,13 @@ def test_reply_horizon_bounds_crediting(spark, small_dir, scratch_dir):
     assert 0 < near.count() < every.count()
     assert near.exceptAll(every).count() == 0
     assert raw.count() > 0
+
+
+def test_activity_output_is_never_shared(spark, small_dir, scratch_dir):
+    import pytest
+    from threadscope.streaming import activity
+    decoded = feed.accepted(common.file_feed(spark, small_dir + "/comment_feed.parque[t]"))
+    common.run_available([activity.start_slots(decoded, "1d", f"{scratch_dir}/out", f"{scratch_dir}/c1")])
+    common.run_available([activity.start_slots(decoded, "1d", f"{scratch_dir}/out", f"{scratch_dir}/c1")])
+    with pytest.raises(FileExistsError):
+        activity.start_slots(decoded, "1d", f"{scratch_dir}/out", f"{scratch_dir}/other")

@@ -43,15 +43,9 @@ def sliding_from_base(base: DataFrame, base_ms: int, size_ms: int, slide_ms: int
     """
     if slide_ms % base_ms or size_ms % base_ms:
         raise ValueError("the base window must divide both the size and the slide")
-    copies = -(-size_ms // slide_ms)
-    last = floor_to(F.col("window_start"), slide_ms, offset_ms)
-    starts = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                    lambda k: last - k.cast("bigint") * F.lit(slide_ms).cast("bigint")),
-        lambda s: s + F.lit(size_ms) >= F.col("window_start") + F.lit(base_ms))
-    fanned = base.select(F.explode(starts).alias("slide_start"), *keys, *sums)
-    return (fanned.groupBy(F.col("slide_start").alias("window_start"), *keys)
-            .agg(*[F.sum(c).alias(c) for c in sums]))
+    fanned = fan_out_to_sliding(base.select("window_start", *keys, *sums), "window_start",
+                                base_ms, size_ms, slide_ms, offset_ms)
+    return fanned.groupBy("window_start", *keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def fan_out_to_sliding(df: DataFrame, start_col: str, base_ms: int, size_ms: int,

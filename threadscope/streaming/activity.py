@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.functions.timeparts import slot_of_day
+from threadscope.streaming.common import require_fresh_output
 
 # horizon -> (size, slide) as Spark interval strings
 HORIZONS = {"1d": None, "7d": ("7 days", "1 day"), "30d": ("30 days", "1 day")}
@@ -49,7 +50,12 @@ def windowed_slots(decoded: DataFrame, horizon: str, zone: str = "UTC",
 def start_slots(decoded: DataFrame, horizon: str, out_path: str, checkpoint_path: str,
                 trigger: dict | None = None, zone: str = "UTC", time_col: str = "created_at",
                 delay: str = "0 seconds") -> StreamingQuery:
-    """Append closed-window slot counts of one horizon to a Parquet table."""
+    """Append closed-window slot counts of one horizon to a Parquet table.
+
+    A new job fails if the output already exists; a job resuming from its
+    checkpoint continues appending.
+    """
+    require_fresh_output(decoded.sparkSession, out_path, checkpoint_path)
     return (windowed_slots(decoded, horizon, zone, time_col, delay).writeStream.format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint_path)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())

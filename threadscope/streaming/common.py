@@ -53,6 +53,23 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("value").cast("string").alias("payload"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def require_fresh_output(spark: SparkSession, out_path: str, checkpoint_path: str) -> None:
+    """Refuse to start a job whose output exists but whose checkpoint does not.
+
+    A job resuming from its own checkpoint may append to its output; a new job
+    must not write into an output left by another one.
+    """
+    if path_exists(spark, out_path) and not path_exists(spark, checkpoint_path):
+        raise FileExistsError(f"report output {out_path} already exists")
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a batch folder was completely written (its success marker exists)."""
     jvm = spark.sparkContext._jvm
