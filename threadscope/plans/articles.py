@@ -105,6 +105,31 @@ def catalogue_mismatches(comments: DataFrame, catalogue: DataFrame) -> DataFrame
                      | (F.col("word_count_mismatches") > 0))
 
 
+def response_times(comments: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How fast each catalogued article drew comments after publication.
+
+    Per article with a publication time and at least one comment: the first
+    comment's delay in seconds (negative when a comment predates the recorded
+    publication), the comments in the first 24 hours after publication, and
+    all comments. The catalogue holds one row per article, so the join is
+    either broadcast by Spark's size check or a shuffle join whose hot-article
+    partitions adaptive execution splits; the counts are partial aggregates.
+    """
+    published = catalogue.where(F.col("published_at").isNotNull()).select(
+        "article_id", F.unix_millis("published_at").alias("_pub"))
+    rows = comments.select("article_id", F.unix_millis("created_at").alias("_t"))
+    joined = rows.join(published, "article_id")
+    first_day = (F.col("_t") >= F.col("_pub")) & (F.col("_t") < F.col("_pub") + F.lit(DAY_MS))
+    return (joined.groupBy("article_id")
+            .agg(F.min("_t").alias("_first"), F.first("_pub").alias("_pub"),
+                 F.count_if(first_day).alias("first_day_comments"),
+                 F.count(F.lit(1)).alias("comments"))
+            .select("article_id",
+                    F.floor((F.col("_first") - F.col("_pub")) / F.lit(1000)).cast("bigint")
+                    .alias("first_comment_delay_s"),
+                    "first_day_comments", "comments"))
+
+
 # ---- entry points reading a data folder -------------------------------------------
 
 def article_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +173,11 @@ def section_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                             tables.articles(spark, data_dir))
 
 
+def article_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay to the first comment and first-day comments of every catalogued article."""
+    return response_times(tables.typed_archive(spark, data_dir), tables.articles(spark, data_dir))
+
+
 def article_catalog_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commented articles absent from, or disagreeing with, the catalogue."""
     return catalogue_mismatches(tables.typed_archive(spark, data_dir),
