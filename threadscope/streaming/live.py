@@ -34,9 +34,13 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Run the ingest job once and return the typed table as a stream (one topic read)."""
-    typed, quarantine = f"{run}/typed", f"{run}/quarantine"
-    common.run_available(ingest.start_ingest(lambda: _raw(spark, data_dir), typed, quarantine,
+    """Decode the topic once into a typed table and return that table as a stream.
+
+    Undecodable messages are skipped here; the ingest job proper
+    (``feed_stream_ingest``) also keeps them in a quarantine table.
+    """
+    typed = f"{run}/typed"
+    common.run_available(ingest.start_ingest(lambda: _raw(spark, data_dir), typed, None,
                                              f"{run}/checkpoints/ingest"))
     schema = spark.read.parquet(typed).schema
     return spark.readStream.schema(schema).parquet(typed)
