@@ -128,3 +128,23 @@ def test_latest_state_merge_is_idempotent(spark, small_dir):
     twice = ingest.merge_latest(once, decoded)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == decoded.select("comment_id").distinct().count()
+
+
+def test_csv_line_numbers_across_splits(spark, medium_dir, scratch_dir):
+    complete = F.lit(True)
+    for f in archive.RAW_FIELDS:
+        complete = complete & F.col(f).isNotNull() & ~F.col(f).contains("\n") & ~F.col(f).contains("\r")
+    raw = tables.raw_archive(spark, medium_dir).where(complete)
+    path = f"{scratch_dir}/csv"
+    archive.write_csv_files(raw.orderBy("line_no").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        back = archive.read_csv_files(spark, path, multi_line=False)
+        assert back.rdd.getNumPartitions() > 1
+        position = F.row_number().over(Window.orderBy("line_no")).cast("bigint")
+        a = raw.select(*archive.RAW_FIELDS, position.alias("line_no"))
+        b = back.select(*archive.RAW_FIELDS, "line_no")
+        assert back.count() == raw.count()
+        assert a.exceptAll(b).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
