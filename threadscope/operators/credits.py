@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.scoring import bonus_likes
 
-INFLUENCE_COLUMNS = ["created_at", "comment_id", "user_id", "depth", "in_reply_to", "likes"]
-
-
 def influence_rows(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows usable for scoring: likes after the pick bonus, known likes and author.
 

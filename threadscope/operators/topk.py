@@ -2,7 +2,9 @@
 
 ``row_number() <= k`` lets Spark plan a partial ``WindowGroupLimit`` before
 the shuffle, so each task forwards at most k rows per group and a group with
-millions of candidates never lands whole in one task.
+millions of candidates never lands whole in one task. Streams, which have no
+analytic functions, rank each micro-batch of closed windows with the same
+function inside ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -25,14 +27,3 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
             .where(F.col(rank_col) <= k)
             .withColumn(rank_col, F.col(rank_col).cast("int")))
 
-
-def top_k_array(df: DataFrame, group_cols: Sequence[str], sort_struct: Column, k: int,
-                entry_name: str = "entry") -> DataFrame:
-    """Top ``k`` entries per group as an array, for streaming plans.
-
-    Analytic functions are not available on streams, so the entries are
-    collected as structs ordered by their fields and sliced. Used only on
-    already-aggregated rows (one row per key and window).
-    """
-    return (df.groupBy(*group_cols)
-            .agg(F.slice(F.sort_array(F.collect_list(sort_struct)), 1, k).alias(entry_name)))

@@ -113,11 +113,6 @@ def rejects(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """Raw archive records stored as a table (Parquet) with the raw layout."""
-    return spark.read.parquet(path)
-
-
 def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
     """Read archive CSV files into the raw layout with ``file_name`` and ``line_no``.
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from threadscope.functions.parse import epoch_millis_to_ts
 from threadscope.sources.archive import RAW_FIELDS
 
-# Fields holding epoch milliseconds (64-bit).
-LONG_FIELDS = ["approveDate", "createDate"]
-# Fields holding 32-bit integers.
+# Fields holding 32-bit integers; the other two numbers, approveDate and
+# createDate, hold 64-bit epoch milliseconds.
 INT_FIELDS = ["articleWordCount", "commentID", "depth", "inReplyTo", "recommendations",
               "userID"]
 BOOL_FIELDS = ["editorsSelection"]
@@ -28,8 +27,6 @@ TEXT_FIELDS = ["articleId", "commentType", "parentUserDispalyName", "sectionName
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
-MESSAGE_KEYS = ["topic_partition", "msg_offset"]
-
 
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
