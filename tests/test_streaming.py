@@ -159,3 +159,25 @@ def test_activity_output_is_never_shared(spark, small_dir, scratch_dir):
     common.run_available([activity.start_slots(decoded, "1d", f"{scratch_dir}/out", f"{scratch_dir}/c1")])
     with pytest.raises(FileExistsError):
         activity.start_slots(decoded, "1d", f"{scratch_dir}/out", f"{scratch_dir}/other")
+
+
+def test_contributions_resume_exactly_once(spark, small_dir, scratch_dir):
+    from threadscope.plans.influence import contributions, reply_credits, valid_rows
+    raw = split_feed(spark, small_dir, f"{scratch_dir}/feed", parts=4)
+
+    def decoded():
+        return feed.accepted(common.file_feed(spark, f"{scratch_dir}/feed", max_files_per_trigger=1))
+
+    out, ckpt = f"{scratch_dir}/contrib", f"{scratch_dir}/ckpt"
+    stop_after_first_batch([influence.start_contributions(decoded(), out, ckpt)])
+    common.run_available([influence.start_contributions(decoded(), out, ckpt)])
+    got = (common.read_batches(spark, out, influence.CONTRIBUTION_SCHEMA)
+           .where(F.col("user_id").isNotNull()))
+    scope, seq = ["topic_partition"], "msg_offset"
+    valid = valid_rows(feed.accepted(raw), scope, seq)
+    expected = contributions(valid, reply_credits(valid, scope, seq)).select(
+        "created_at", "user_id", "likes", "replies")
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+    ticks = common.read_batches(spark, out, influence.CONTRIBUTION_SCHEMA).where(F.col("user_id").isNull())
+    assert ticks.agg(F.max("created_at")).first()[0] == feed.accepted(raw).agg(F.max("created_at")).first()[0]
