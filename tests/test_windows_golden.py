@@ -46,7 +46,8 @@ def test_strict_load_fails_on_untypeable_records(spark, odd_dir, scratch_dir):
     with pytest.raises(archive.ArchiveRejected):
         archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad", on_error="fail")
     archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
-    typed = spark.read.parquet(f"{scratch_dir}/typed")
+    archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
+    typed = archive.read_typed(spark, f"{scratch_dir}/typed")
     assert typed.count() == archive.accepted(raw).count()
     assert "created_date" in typed.columns
     first = typed.select(F.min("created_date")).first()[0]

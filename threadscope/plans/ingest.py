@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators import ordered
-from threadscope.sources import archive, feed, tables
+from threadscope.sources import archive, feed, outputs, tables
 from threadscope.sources.archive import TYPED_COLUMNS
 
 
@@ -24,10 +24,10 @@ def publish_messages(typed: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Write messages as JSON lines to a message folder, in file order."""
+    """Write messages as JSON lines to a new message folder, in file order."""
     (messages.repartitionByRange("file_name", "line_no")
      .sortWithinPartitions("file_name", "line_no")
-     .write.mode("overwrite").json(path))
+     .write.mode("errorifexists").json(path))
 
 
 def send_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -95,15 +95,17 @@ def duplicates(typed: DataFrame) -> DataFrame:
 
 
 def run_archive_ingest(spark: SparkSession, raw: DataFrame, typed_path: str,
-                       quarantine_path: str) -> None:
-    """Write the typed comment table and the quarantine table of an archive."""
-    archive.ingest(spark, raw, typed_path, quarantine_path)
+                       quarantine_path: str) -> str:
+    """Write a new version of the typed comment table and the quarantine table."""
+    return archive.ingest(spark, raw, typed_path, quarantine_path)
 
 
-def run_feed_decode(raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Write the decoded comment table and the quarantined messages of a topic dump."""
-    feed.accepted(raw).write.mode("overwrite").parquet(typed_path)
-    feed.rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+def run_feed_decode(raw: DataFrame, typed_path: str, quarantine_path: str) -> str:
+    """Write a new version of the decoded comment table and of the quarantined messages."""
+    version = outputs.new_version("").rsplit("/", 1)[-1]
+    feed.accepted(raw).write.mode("errorifexists").parquet(f"{typed_path}/{version}")
+    feed.rejects(raw).write.mode("errorifexists").parquet(f"{quarantine_path}/{version}")
+    return version
 
 
 # ---- entry points reading a data folder -------------------------------------------

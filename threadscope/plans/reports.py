@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.plans import activity, articles, influence
-from threadscope.sources import tables
+from threadscope.sources import outputs, tables
 
 
 def _joined(entries: Column) -> Column:
@@ -61,13 +61,17 @@ def user_lines(rankings: DataFrame) -> DataFrame:
             .select("horizon", "window_start", line.alias("line")))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write one text output per horizon (``path/horizon=<h>``), lines by window start.
+def write_lines(lines: DataFrame, path: str, replace: bool = True) -> str:
+    """Write one text output per horizon (``horizon=<h>``), lines by window start.
 
-    ``mode`` is 'overwrite' (replace an existing output) or 'errorifexists'.
+    With ``replace`` each run writes a new version below ``path`` that
+    supersedes the older ones (read with ``outputs.read_latest``); without it
+    the write fails if ``path`` exists. Returns the folder written.
     """
+    folder = outputs.new_version(path) if replace else path
     (lines.repartition("horizon").sortWithinPartitions("horizon", "window_start")
-     .select("horizon", "line").write.mode(mode).partitionBy("horizon").text(path))
+     .select("horizon", "line").write.mode("errorifexists").partitionBy("horizon").text(folder))
+    return folder
 
 
 def all_article_lines(comments: DataFrame) -> DataFrame:
@@ -105,14 +109,14 @@ def user_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_article_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Replace the three article report outputs below ``out_path``."""
-    write_lines(article_report_lines(spark, data_dir), out_path, "overwrite")
+    write_lines(article_report_lines(spark, data_dir), out_path, replace=True)
 
 
 def write_slot_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the three activity report outputs; fails if ``out_path`` exists."""
-    write_lines(slot_report_lines(spark, data_dir), out_path, "errorifexists")
+    write_lines(slot_report_lines(spark, data_dir), out_path, replace=False)
 
 
 def write_user_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the three user-ranking outputs below ``out_path``."""
-    write_lines(user_report_lines(spark, data_dir), out_path, "overwrite")
+    write_lines(user_report_lines(spark, data_dir), out_path, replace=True)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from threadscope.functions import parse
 from threadscope.functions.timeparts import utc_day
+from threadscope.sources import outputs
 
 # The 15 fields of an archive record, in file order (the misspelling of the
 # parent name field is the producer's and is kept on the wire).
@@ -154,8 +155,8 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
 
 
 def write_csv_files(raw: DataFrame, path: str) -> None:
-    """Write raw records back as CSV with a header, one folder of part files."""
-    (raw.select(*RAW_FIELDS).write.mode("overwrite")
+    """Write raw records as CSV with a header into a new folder of part files."""
+    (raw.select(*RAW_FIELDS).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -167,14 +168,16 @@ class ArchiveRejected(ValueError):
 
 
 def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str,
-           on_error: str = "quarantine") -> None:
+           on_error: str = "quarantine") -> str:
     """Type an archive and write the typed table and the quarantine table.
 
-    Both outputs are replaced, so rerunning on the same files gives the same
-    tables. The typed table is partitioned by UTC creation date so that the
-    time-windowed reports prune whole days. With ``on_error="fail"`` a load
-    that finds any untypeable record writes nothing and raises instead, as a
-    strict loader would.
+    Each run writes a new version of both tables (``outputs.new_version``)
+    and readers take the newest (``read_typed``), so rerunning on the same
+    files gives the same tables without deleting anything. The typed table is
+    partitioned by UTC creation date so that the time-windowed reports prune
+    whole days. With ``on_error="fail"`` a load that finds any untypeable
+    record writes nothing and raises instead, as a strict loader would.
+    Returns the version name.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -184,6 +187,13 @@ def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path
             bad = first[0]
             raise ArchiveRejected(
                 f"{bad['file_name']} record {bad['line_no']} cannot be typed ({bad['reason']})")
+    version = outputs.new_version("").rsplit("/", 1)[-1]
     typed = accepted(raw).withColumn("created_date", utc_day("created_at"))
-    typed.write.mode("overwrite").partitionBy("created_date").parquet(typed_path)
-    rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+    typed.write.mode("errorifexists").partitionBy("created_date").parquet(f"{typed_path}/{version}")
+    rejects(raw).write.mode("errorifexists").parquet(f"{quarantine_path}/{version}")
+    return version
+
+
+def read_typed(spark: SparkSession, typed_path: str) -> DataFrame:
+    """The newest version of a typed comment table written by :func:`ingest`."""
+    return outputs.read_latest(spark, typed_path)

@@ -6,9 +6,9 @@ the file source (:func:`file_feed`). Both give the raw message layout
 ``topic_partition, msg_offset, msg_key, published_at, payload``.
 
 Outputs. Reports that need analytic functions (rankings) are produced in
-``foreachBatch``: each micro-batch writes ``<table>/batch_id=<n>`` with
-overwrite, so a batch replayed after a failure rewrites the same folder and no
-row is lost or repeated. Readers read ``<table>`` as one table.
+``foreachBatch``: each micro-batch writes ``<table>/batch_id=<n>`` once, and a
+batch replayed after a failure finds its folder committed and writes nothing,
+so no row is lost or repeated. Readers read ``<table>`` as one table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from threadscope.sources import outputs
+
 FEED_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
     T.StructField("topic_partition", T.IntegerType()),
@@ -55,9 +57,7 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return outputs.exists(spark, path)
 
 
 def require_fresh_output(spark: SparkSession, out_path: str, checkpoint_path: str) -> None:
@@ -70,14 +70,6 @@ def require_fresh_output(spark: SparkSession, out_path: str, checkpoint_path: st
         raise FileExistsError(f"report output {out_path} already exists")
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a batch folder was completely written (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  single_file: bool = False, reuse: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch once to ``path/batch_id=<n>``.
@@ -92,7 +84,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
-        if committed(batch.sparkSession, folder):
+        if outputs.committed(batch.sparkSession, folder):
             return
         if reuse:
             batch = batch.persist()
@@ -100,7 +92,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
             out = transform(batch) if transform else batch
             if single_file:
                 out = out.coalesce(1)
-            out.write.mode("overwrite").parquet(folder)
+            outputs.write_once(batch.sparkSession, out, folder)
         finally:
             if reuse:
                 batch.unpersist()

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.functions.timeparts import DAY_MS, HOUR_MS, window_start_ms
-from threadscope.streaming.common import committed, read_batches
+from threadscope.sources import outputs
+from threadscope.streaming.common import read_batches
 
 LATE_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -36,7 +37,7 @@ def _audit_batch(path: str):
         spark = batch.sparkSession
         late_folder = f"{path}/late/batch_id={batch_id}"
         ledger_folder = f"{path}/ledger/batch_id={batch_id}"
-        if committed(spark, ledger_folder):
+        if outputs.committed(spark, ledger_folder):
             return
         earlier = read_batches(spark, f"{path}/ledger", LEDGER_SCHEMA)
         wm = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
@@ -49,10 +50,11 @@ def _audit_batch(path: str):
                             (day_end <= F.lit(wm)).alias("dropped_daily")))
         else:
             late = spark.createDataFrame([], LATE_SCHEMA)
-        late.select(*[f.name for f in LATE_SCHEMA.fields]).write.mode("overwrite").parquet(late_folder)
+        outputs.write_once(spark, late.select(*[f.name for f in LATE_SCHEMA.fields]), late_folder)
         top = rows.agg(F.max(F.unix_millis("created_at"))).first()[0]
-        spark.createDataFrame([(batch_id, top if top is not None else wm)], LEDGER_SCHEMA) \
-            .write.mode("overwrite").parquet(ledger_folder)
+        outputs.write_once(
+            spark, spark.createDataFrame([(batch_id, top if top is not None else wm)], LEDGER_SCHEMA),
+            ledger_folder)
     return audit
 
 
