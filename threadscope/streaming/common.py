@@ -39,14 +39,24 @@ def file_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
-               starting_offsets: str = "earliest") -> DataFrame:
-    """Raw messages from a Kafka topic (needs the Spark Kafka connector)."""
+               starting_offsets: str = "earliest", min_partitions: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Raw messages from a Kafka topic (needs the Spark Kafka connector).
+
+    ``min_partitions`` splits busy topic partitions into more Spark tasks, so
+    decoding is not limited to one core per topic partition;
+    ``max_offsets_per_trigger`` bounds the size of a micro-batch.
+    """
     from pyspark.sql import functions as F
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("topic_partition"),
