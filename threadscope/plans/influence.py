@@ -153,6 +153,22 @@ def delay_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].cast("bigint").alias("p99")))
 
 
+def reply_network(valid: DataFrame, scope=ARCHIVE_SCOPE, seq=ARCHIVE_SEQ) -> DataFrame:
+    """Who answers whom, per UTC day: replier, credited thread author, credited replies.
+
+    One edge per (day, replier, author) from the credited replies (direct and
+    nested); self-replies are kept as loops. Edges are counted with a partial
+    aggregate, so a thread author answered by many users adds one row per
+    replier and day, never a pairing of all participants.
+    """
+    valid = valid_rows(valid, scope, seq)
+    authors = valid.select(*scope, seq, F.col("user_id").alias("from_user_id"))
+    edges = reply_credits(valid, scope, seq).join(authors, [*scope, seq])
+    return (edges.groupBy(utc_day("created_at").alias("day"), "from_user_id",
+                          F.col("credited_user_id").alias("to_user_id"))
+            .agg(F.count(F.lit(1)).alias("replies")))
+
+
 # ---- entry points reading a data folder -------------------------------------------
 
 def editors_pick_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,3 +263,8 @@ def reply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies that cannot be credited, with why."""
     return credits.orphans(tables.typed_archive(spark, data_dir), ARCHIVE_SCOPE, ARCHIVE_SEQ)
+
+
+def reply_network_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reply edges between users: who answered whose threads, and how often."""
+    return reply_network(stable_valid_rows(spark, data_dir))
