@@ -13,7 +13,8 @@ so no row is lost or repeated. Readers read ``<table>`` as one table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -129,6 +130,27 @@ def start_console(df: DataFrame, trigger: dict | None = None, mode: str = "appen
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` shuffle and state partitions.
+
+    A streaming query fixes its number of state partitions when it first
+    starts (it is kept in the checkpoint) and adaptive execution does not
+    merge them, so the session default meant for batch shuffles can leave
+    hundreds of near-empty state stores per operator. Queries started inside
+    this block use ``partitions`` (default: the cluster's cores); the session
+    setting is restored afterwards.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with the ``availableNow`` trigger to finish."""
     for q in queries:

@@ -11,6 +11,8 @@ and keeps them running with a processing-time trigger.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ from threadscope.sources import feed, tables
 from threadscope.streaming import activity, articles, common, influence, ingest, lateness
 
 
+def _with_state_partitions(job):
+    """Run a live job with one state partition per core (see ``common.state_partitions``)."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with common.state_partitions(spark):
+            return job(spark, data_dir)
+    return run
+
+
 def _feed_glob(data_dir: str) -> str:
     # A glob matches the dump whether it is one Parquet file or a folder.
     path = tables.table_path(data_dir, tables.FEED)
@@ -46,6 +57,7 @@ def _ingested(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(typed)
 
 
+@_with_state_partitions
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed comments appended continuously from the topic (read back after the run)."""
     run = scratch_path(spark, "feed-stream-ingest")
@@ -54,6 +66,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_typed(spark, f"{run}/typed")
 
 
+@_with_state_partitions
 def stream_article_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-hour comment counts per article from the topic."""
     run = scratch_path(spark, "stream-article-counts")
@@ -70,18 +83,22 @@ def _top_articles(spark: SparkSession, data_dir: str, horizon: str) -> DataFrame
     return common.read_batches(spark, f"{run}/out", articles.RANK_SCHEMA)
 
 
+@_with_state_partitions
 def stream_top_articles_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_articles(spark, data_dir, "1h")
 
 
+@_with_state_partitions
 def stream_top_articles_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_articles(spark, data_dir, "24h")
 
 
+@_with_state_partitions
 def stream_top_articles_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_articles(spark, data_dir, "7d")
 
 
+@_with_state_partitions
 def article_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three article horizons from one read of the topic, tagged by horizon."""
     run = scratch_path(spark, "article-ranking-job")
@@ -101,18 +118,22 @@ def _slots(spark: SparkSession, data_dir: str, horizon: str) -> DataFrame:
     return common.read_batches(spark, f"{run}/out", activity.SLOT_SCHEMA)
 
 
+@_with_state_partitions
 def stream_slot_histogram_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slots(spark, data_dir, "1d")
 
 
+@_with_state_partitions
 def stream_slot_histogram_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slots(spark, data_dir, "7d")
 
 
+@_with_state_partitions
 def stream_slot_histogram_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slots(spark, data_dir, "30d")
 
 
+@_with_state_partitions
 def slot_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three activity horizons from one read of the topic, tagged by horizon."""
     run = scratch_path(spark, "slot-activity-job")
@@ -125,6 +146,7 @@ def slot_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+@_with_state_partitions
 def stream_reply_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply credits computed continuously, one per credited reply.
 
@@ -155,23 +177,28 @@ def _user_rankings(spark: SparkSession, data_dir: str, periods: list[str]) -> Da
     return out
 
 
+@_with_state_partitions
 def stream_top_users_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _user_rankings(spark, data_dir, ["1d"]).drop("horizon")
 
 
+@_with_state_partitions
 def stream_top_users_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _user_rankings(spark, data_dir, ["7d"]).drop("horizon")
 
 
+@_with_state_partitions
 def stream_top_users_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _user_rankings(spark, data_dir, ["28d"]).drop("horizon")
 
 
+@_with_state_partitions
 def user_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and 28-day top users from the topic, tagged by horizon."""
     return _user_rankings(spark, data_dir, ["1d", "7d", "28d"])
 
 
+@_with_state_partitions
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the live windowed jobs dropped as late, with the watermark they met."""
     run = scratch_path(spark, "stream-late-rows")
