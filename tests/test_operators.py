@@ -63,3 +63,12 @@ def test_thread_roots_on_chains_loops_and_gaps(spark):
     assert got[12] == (None, None) and got[13] == (None, None)
     assert got[14] == (None, None)
     assert got[15] == (1, 1)
+
+
+def test_scale_conf_bounds():
+    from threadscope.session import scale_conf
+    small = scale_conf(10 * 1024 ** 2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    huge = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
