@@ -148,3 +148,18 @@ def test_csv_line_numbers_across_splits(spark, medium_dir, scratch_dir):
         assert a.exceptAll(b).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_latest_state_job_reruns_to_the_same_rows(spark, small_dir, scratch_dir):
+    from threadscope.sources import outputs
+    raw = tables.raw_feed(spark, small_dir)
+    first_half = raw.where(F.col("msg_offset") < 200)
+    ingest.run_latest_state(spark, first_half, f"{scratch_dir}/state")
+    ingest.run_latest_state(spark, raw, f"{scratch_dir}/state")
+    once = outputs.read_latest(spark, f"{scratch_dir}/state")
+    ingest.run_latest_state(spark, raw, f"{scratch_dir}/state")
+    again = outputs.read_latest(spark, f"{scratch_dir}/state")
+    assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+    expected = ingest.comment_latest_state(spark, small_dir)
+    assert once.drop("published_at").exceptAll(expected).count() == 0
+    assert once.count() == expected.count()

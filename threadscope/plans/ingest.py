@@ -75,6 +75,27 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest.select("comment_id", *[F.col(f"v.{c}").alias(c) for c in rest])
 
 
+def run_latest_state(spark: SparkSession, raw_messages: DataFrame, state_path: str) -> str:
+    """Merge a batch of topic messages into the latest-state table at ``state_path``.
+
+    The current state is the newest version below ``state_path`` (none on the
+    first run); the merged state is written as a new version, so a merge that
+    fails half-way leaves the current state untouched, and merging the same
+    messages again yields the same rows. Returns the folder written.
+    """
+    decoded = feed.accepted(raw_messages, extra=["published_at"])
+    current = None
+    if outputs.exists(spark, state_path):
+        try:
+            current = outputs.read_latest(spark, state_path)
+        except FileNotFoundError:
+            current = None
+    merged = merge_latest(current, decoded)
+    folder = outputs.new_version(state_path)
+    merged.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def duplicates(typed: DataFrame) -> DataFrame:
     """Comment ids held by several archive records: copies, versions and files.
 
