@@ -29,3 +29,12 @@ def test_influence_rows_are_typed_once(spark, small_dir):
     valid = influence.stable_valid_rows(spark, small_dir)
     plan = executed_plan(influence.top_users(valid, "7d"))
     assert "comment_archive" not in plan
+
+
+def test_command_line_runs_a_report(spark, small_dir, scratch_dir):
+    from threadscope.__main__ import REPORTS, main
+    assert len(REPORTS) >= 70
+    assert main(["run", "top_articles_7d", "--data", small_dir, "--out", f"{scratch_dir}/out"]) == 0
+    from threadscope.sources import outputs
+    written = outputs.read_latest(spark, f"{scratch_dir}/out")
+    assert written.count() == articles.top_articles_7d(spark, small_dir).count()
