@@ -1,10 +1,9 @@
 """Command line: run one report over a data folder and write it as a new output version.
 
-    spark-submit --py-files threadscope.zip -m threadscope list
-    spark-submit ... -m threadscope run top_articles_1h --data s3://bucket/comments \\
-        --out s3://bucket/reports/top_articles_1h
-
-or ``python -m threadscope ...`` with a local Spark. The output is written to
+    python -m threadscope list
+    spark-submit --py-files threadscope.zip threadscope/__main__.py run top_articles_1h \\
+        --data s3://bucket/comments --out s3://bucket/reports/top_articles_1h
+ The output is written to
 ``<out>/version=<time>-<id>``; nothing existing is replaced or deleted.
 """
 
