@@ -3,8 +3,9 @@
     python -m threadscope list
     spark-submit --py-files threadscope.zip threadscope/__main__.py run top_articles_1h \\
         --data s3://bucket/comments --out s3://bucket/reports/top_articles_1h
- The output is written to
-``<out>/version=<time>-<id>``; nothing existing is replaced or deleted.
+
+The output is written to ``<out>/version=<time>-<id>``; nothing existing is
+replaced or deleted.
 """
 
 from __future__ import annotations
