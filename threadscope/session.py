@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoints written to cut lineage are removed once their data is unused
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # live jobs keep join and window state that grows with the data: keep it
     # in RocksDB on local disk rather than on the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
