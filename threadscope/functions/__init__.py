@@ -1,0 +1 @@
+"""Column expressions: strict parsing of raw fields, epoch-window arithmetic, scoring."""
