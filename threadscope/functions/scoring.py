@@ -40,8 +40,3 @@ def exact_score(likes: Column, replies: Column, like_weight: Decimal = LIKE_WEIG
     """Weighted score as an exact decimal, so that equal scores tie exactly."""
     return (likes.cast("decimal(20,0)") * F.lit(like_weight).cast("decimal(2,1)")
             + replies.cast("decimal(20,0)") * F.lit(reply_weight).cast("decimal(2,1)"))
-
-
-def score_double(exact: Column) -> Column:
-    """The nearest double to an exact decimal score."""
-    return exact.cast("double")

@@ -19,15 +19,6 @@ DAY_MS = 86_400_000
 DEFAULT_ORIGIN = "2018-01-01"
 
 
-def duration_ms(text: str) -> int:
-    """'1 hour', '24 hours', '7 days', '30 minutes', '5 seconds' to milliseconds."""
-    amount, unit = text.split()
-    unit = unit.rstrip("s")
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": HOUR_MS,
-             "day": DAY_MS, "week": 7 * DAY_MS}[unit]
-    return int(amount) * scale
-
-
 def origin_ms(origin: str = DEFAULT_ORIGIN) -> int:
     """A UTC date (YYYY-MM-DD) as epoch milliseconds."""
     d = _dt.datetime.strptime(origin, "%Y-%m-%d").replace(tzinfo=_dt.timezone.utc)
@@ -60,12 +51,6 @@ def utc_day(ts: Column | str) -> Column:
         F.floor(to_millis(ts) / F.lit(DAY_MS)).cast("int"))
 
 
-def day_start_of_date(day: Column | str) -> Column:
-    """Epoch milliseconds of a date's UTC midnight."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.unix_date(day).cast("bigint") * F.lit(DAY_MS)
-
-
 def hour_of_day(ts: Column | str, zone: str = "UTC") -> Column:
     """Hour (0-23) of an instant on the wall clock of ``zone``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -78,6 +63,3 @@ def slot_of_day(ts: Column | str, zone: str = "UTC", width_hours: int = 2) -> Co
     h = hour_of_day(ts, zone)
     return (F.floor(h / F.lit(width_hours)) * F.lit(width_hours)).cast("int")
 
-
-def ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
