@@ -116,3 +116,11 @@ def test_as_coded_rankings(thread):
         1514937900000: [(2, 0.7, 0, 1), (6, 0.0, 3, 0)],
     }
     assert out["7d"].count() == 0 and out["28d"].count() == 0
+
+
+def test_as_coded_report_lines(thread):
+    from threadscope.plans import as_coded
+    lines = {r["closed_at"]: r["line"] for r in as_coded.report_lines(as_coded.rankings(thread)).collect()}
+    assert lines[1514851200000] == ("1514851200000[{1=Score: 7.699999999999999}, {2=Score: 0.0}, "
+                                    "{5=Score: 0.0}]")
+    assert lines[1514937900000] == "1514937900000[{2=Score: 0.7}, {6=Score: 0.0}]"

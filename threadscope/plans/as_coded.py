@@ -143,6 +143,34 @@ def rankings(typed: DataFrame, horizons=("1d", "7d", "28d"), origin: str = "2018
     return {h: period_rankings(days, labels, h, origin, k) for h in horizons}
 
 
+def report_lines(ranked: dict[str, DataFrame]) -> DataFrame:
+    """Rankings as text lines stamped by the closing row: ``closed_at[{user=Score: x}, ...]``.
+
+    One row per horizon and emitted period (file_name, horizon, window_start,
+    closed_at, line); the scores are written as shortest round-trip doubles.
+    """
+    from threadscope.plans.reports import user_lines
+    out = None
+    for horizon, df in ranked.items():
+        tagged = df.select(*SCOPE, F.lit(horizon).alias("horizon"), "window_start", "closed_at",
+                           "rank", "user_id", "score")
+        lines = user_lines(tagged.withColumn("_period", F.col("window_start"))
+                           .withColumn("window_start", F.col("closed_at")).drop("closed_at"),
+                           extra_keys=[*SCOPE, "_period"])
+        lines = lines.select(*SCOPE, "horizon", F.col("_period").alias("window_start"),
+                             F.col("window_start").alias("closed_at"), "line")
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def write_reports(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the as-coded rankings as one text output per horizon (a new version)."""
+    from threadscope.plans.reports import write_lines
+    lines = report_lines(rankings(tables.typed_archive(spark, data_dir)))
+    return write_lines(lines.select("horizon", F.col("closed_at").alias("window_start"), "line"),
+                       out_path, replace=True)
+
+
 # ---- entry points reading a data folder -------------------------------------------
 
 def top_users_as_coded_1d(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,16 +49,21 @@ def slot_lines(counts: DataFrame, horizon: str) -> DataFrame:
             .select(F.lit(horizon).alias("horizon"), "window_start", line.alias("line")))
 
 
-def user_lines(rankings: DataFrame) -> DataFrame:
-    """horizon, window_start, line for tagged user rankings."""
+def user_lines(rankings: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """horizon, window_start, line for tagged user rankings.
+
+    ``extra_keys`` are further grouping columns kept in the output (the
+    window start then only labels the line).
+    """
+    keys = [*(extra_keys or []), "horizon", "window_start"]
     entries = F.transform(
         F.sort_array(F.collect_list(F.struct("rank", "user_id", "score"))),
         lambda e: F.concat(F.lit("{"), e["user_id"].cast("string"), F.lit("=Score: "),
                            e["score"].cast("string"), F.lit("}")))
     line = F.concat(F.col("window_start").cast("string"), F.lit("["), _joined(F.col("_e")),
                     F.lit("]"))
-    return (rankings.groupBy("horizon", "window_start").agg(entries.alias("_e"))
-            .select("horizon", "window_start", line.alias("line")))
+    return (rankings.groupBy(*keys).agg(entries.alias("_e"))
+            .select(*keys, line.alias("line")))
 
 
 def write_lines(lines: DataFrame, path: str, replace: bool = True) -> str:
