@@ -163,3 +163,26 @@ def test_latest_state_job_reruns_to_the_same_rows(spark, small_dir, scratch_dir)
     expected = ingest.comment_latest_state(spark, small_dir)
     assert once.drop("published_at").exceptAll(expected).count() == 0
     assert once.count() == expected.count()
+
+
+def test_strict_int_matches_a_plain_definition(spark):
+    import random
+    import re
+
+    from threadscope.functions.parse import strict_int
+
+    rnd = random.Random(5)
+    alphabet = " +-0123456789.ae"
+    texts = ["", "0", "-0", "+7", "2147483647", "-2147483648", "2147483648", "-2147483649",
+             "00012", " 1", "1 ", "1.0", "1e3", "--1", "+-1", "٣", "１２"]
+    texts += ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))) for _ in range(2000)]
+
+    def expected(t):
+        if not re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII):
+            return None
+        v = int(t)
+        return v if -2 ** 31 <= v < 2 ** 31 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["v"] for r in df.select("t", strict_int("t").alias("v")).collect()}
+    assert all(got[t] == expected(t) for t in texts)
