@@ -186,3 +186,94 @@ def test_strict_int_matches_a_plain_definition(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", strict_int("t").alias("v")).collect()}
     assert all(got[t] == expected(t) for t in texts)
+
+
+def test_decoder_matches_a_plain_json_reading(spark, small_dir):
+    import json
+    import random
+
+    from threadscope.sources.archive import RAW_FIELDS
+    from threadscope.sources.feed import BOOL_FIELDS, INT_FIELDS, TEXT_FIELDS
+
+    rnd = random.Random(9)
+    base = [r["payload"] for r in tables.raw_feed(spark, small_dir).limit(150).collect()]
+    payloads = []
+    for p in base:
+        payloads.append(p)
+        try:
+            obj = json.loads(p)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        field = rnd.choice(RAW_FIELDS)
+        mutation = rnd.choice(["string", "float", "big", "null", "drop", "extra", "truncate",
+                               "trail", "bool"])
+        m = dict(obj)
+        if mutation == "string":
+            m[field] = str(m.get(field))
+        elif mutation == "float":
+            m[field] = 1.5
+        elif mutation == "big":
+            m[field] = 2 ** 40
+        elif mutation == "null":
+            m[field] = None
+        elif mutation == "drop":
+            m.pop(field, None)
+        elif mutation == "extra":
+            m["extra" + field] = 1
+        elif mutation == "bool":
+            m[field] = True
+        text = json.dumps(m)
+        if mutation == "truncate":
+            text = text[:rnd.randint(1, len(text) - 1)]
+        elif mutation == "trail":
+            text = text + " x"
+        payloads.append(text)
+
+    def unique_keys(pairs):
+        if len({k for k, _ in pairs}) != len(pairs):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    def reason(text):
+        try:
+            obj = json.loads(text, object_pairs_hook=unique_keys)
+        except ValueError:
+            return "invalid"
+        if not isinstance(obj, dict):
+            return "invalid"
+        for k, v in obj.items():
+            if k not in RAW_FIELDS or v is None:
+                continue
+            if k in TEXT_FIELDS and not isinstance(v, str):
+                return "invalid"
+            if k in BOOL_FIELDS and not isinstance(v, bool):
+                return "invalid"
+            if k not in TEXT_FIELDS and k not in BOOL_FIELDS:
+                if isinstance(v, bool) or not isinstance(v, int):
+                    return "invalid"
+                if k in INT_FIELDS and not -2 ** 31 <= v < 2 ** 31:
+                    return "invalid"
+                if not -2 ** 63 <= v < 2 ** 63:
+                    return "invalid"
+        if any(k not in RAW_FIELDS for k in obj):
+            return "unknown_field"
+        return None
+
+    # messages made up for the test from real payloads with one field changed
+    raw = spark.createDataFrame([(i, 0, i, None, p) for i, p in enumerate(payloads)],
+                                "msg_offset bigint, topic_partition int, msg_key bigint, "
+                                "published_at timestamp, payload string")
+    got = {r["msg_offset"]: r["reason"] for r in feed.rejects(raw).collect()}
+    for i, p in enumerate(payloads):
+        assert got.get(i) == reason(p), p
+    accepted = {r["msg_offset"]: r for r in feed.accepted(raw).collect()}
+    for i, p in enumerate(payloads):
+        if reason(p) is None:
+            obj = json.loads(p)
+            row = accepted[i]
+            assert row["article_id"] == obj.get("articleId")
+            assert row["comment_id"] == (obj.get("commentID") or 0)
+            likes = obj.get("recommendations") or 0
+            assert row["recommendations"] == (None if likes == -1 else likes)
