@@ -4,9 +4,9 @@ Spark's windowed aggregations with a zero-delay watermark drop a row when its
 window has already ended by the watermark, and the watermark used by a
 micro-batch is the greatest event time of all earlier micro-batches. This
 query follows the same micro-batches of the same source and applies that
-rule: every batch appends its greatest event time to a small ledger and its
-dropped messages to the audit table, both keyed by batch id, so a replayed
-batch rewrites nothing and the audit never repeats or loses a message.
+rule: every batch appends the running greatest event time to a small ledger
+and its dropped messages to the audit table, both keyed by batch id, so a
+replayed batch rewrites nothing and the audit never repeats or loses a message.
 """
 
 from __future__ import annotations
@@ -39,9 +39,8 @@ def _audit_batch(path: str):
         ledger_folder = f"{path}/ledger/batch_id={batch_id}"
         if outputs.committed(spark, ledger_folder):
             return
-        earlier = read_batches(spark, f"{path}/ledger", LEDGER_SCHEMA)
-        wm = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
-        rows = batch.select("topic_partition", "msg_offset", "comment_id", "created_at")
+        wm = _watermark_before(spark, path, batch_id)
+        rows = batch.select("topic_partition", "msg_offset", "comment_id", "created_at").persist()
         if wm is not None:
             hour_end = window_start_ms("created_at", HOUR_MS) + F.lit(HOUR_MS)
             day_end = window_start_ms("created_at", DAY_MS) + F.lit(DAY_MS)
@@ -52,12 +51,27 @@ def _audit_batch(path: str):
             late = spark.createDataFrame([], LATE_SCHEMA)
         outputs.write_once(spark, late.select(*[f.name for f in LATE_SCHEMA.fields]), late_folder)
         top = rows.agg(F.max(F.unix_millis("created_at"))).first()[0]
-        outputs.write_once(
-            spark, spark.createDataFrame([(batch_id, top if top is not None else wm)], LEDGER_SCHEMA),
-            ledger_folder)
+        rows.unpersist()
+        known = [v for v in (top, wm) if v is not None]
+        running = max(known) if known else None
+        outputs.write_once(spark, spark.createDataFrame([(batch_id, running)], LEDGER_SCHEMA),
+                           ledger_folder)
     return audit
 
 
+def _watermark_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Greatest event time (ms) of all batches before ``batch_id``.
+
+    Each ledger entry holds the running maximum, so the previous batch's entry
+    is enough; only if it is missing are all earlier entries read.
+    """
+    previous = f"{path}/ledger/batch_id={batch_id - 1}"
+    if batch_id > 0 and outputs.committed(spark, previous):
+        return spark.read.schema(LEDGER_SCHEMA).parquet(previous).first()["max_event_ms"]
+    earlier = read_batches(spark, f"{path}/ledger", LEDGER_SCHEMA)
+    return earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
+
+
 def start_late_audit(decoded: DataFrame, path: str, checkpoint_path: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append the messages dropped by hourly (and daily) windows to ``path/late``."""
