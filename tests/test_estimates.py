@@ -1,5 +1,6 @@
 """Approximate and learned reports checked against exact answers and held-out labels."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadscope.functions.timeparts import utc_day
@@ -8,9 +9,10 @@ from threadscope.plans import approx, classifier, influence, reports
 from threadscope.sources import tables
 
 
-def test_distinct_commenters_within_bounds(spark, medium_dir):
+@pytest.mark.parametrize("method", ["exact", "sketch"])
+def test_distinct_commenters_within_bounds(spark, medium_dir, method):
     typed = tables.typed_archive(spark, medium_dir)
-    est = approx.distinct_commenters(typed)
+    est = approx.distinct_commenters(typed, method)
     exact = (typed.where(F.col("user_id").isNotNull())
              .groupBy(utc_day("created_at").alias("day"), "article_id")
              .agg(F.count_distinct("user_id").alias("exact")))

@@ -14,16 +14,27 @@ DISTINCT_RSD = 0.01
 HEAVY_SHARE = 0.01
 
 
-def distinct_commenters(comments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct authors per UTC day and article.
-
-    A HyperLogLog++ sketch per group is merged across tasks, so memory per
-    group is fixed however many comments a hot article gets; repeated records
-    never add to the estimate.
+def distinct_commenters(comments: DataFrame, method: str = "exact",
+                        rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Distinct authors per UTC day and article, exact or estimated.
+
+    ``exact`` (default) removes repeated (day, article, author) triples with a
+    partially aggregated group-by and counts the rest: its shuffle is bounded
+    by the distinct triples, and it suits the usual shape of this data, very
+    many (day, article) groups with few authors each. ``sketch`` keeps a
+    HyperLogLog++ sketch per group (about 1.5 to 12 KB each at the default
+    precision) and merges sketches across tasks; it suits few groups with very
+    many authors. Repeated records never add to either count.
     """
-    return (comments.where(F.col("user_id").isNotNull())
-            .groupBy(utc_day("created_at").alias("day"), "article_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("commenters")))
+    rows = comments.where(F.col("user_id").isNotNull()).select(
+        utc_day("created_at").alias("day"), "article_id", "user_id")
+    if method == "sketch":
+        return (rows.groupBy("day", "article_id")
+                .agg(F.approx_count_distinct("user_id", rsd).alias("commenters")))
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'sketch'")
+    return (rows.distinct()
+            .groupBy("day", "article_id").agg(F.count(F.lit(1)).alias("commenters")))
 
 
 def heavy_articles(comments: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
