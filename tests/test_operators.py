@@ -72,3 +72,31 @@ def test_scale_conf_bounds():
     huge = scale_conf(100 * 1024 ** 4, 8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+
+
+def test_outputs_never_overwrite(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    from threadscope.sources import outputs
+
+    df = spark.range(5)
+    folder = f"{scratch_dir}/batch"
+    assert outputs.write_once(spark, df, folder) is True
+    assert outputs.write_once(spark, spark.range(9), folder) is False
+    assert spark.read.parquet(folder).count() == 5
+    # a made-up half-committed folder: a data file without a success marker
+    partial = f"{scratch_dir}/partial"
+    os.makedirs(partial)
+    with open(f"{partial}/part-0.parquet", "w") as fh:
+        fh.write("x")
+    with pytest.raises(RuntimeError):
+        outputs.write_once(spark, df, partial)
+    assert os.path.exists(f"{partial}/part-0.parquet")
+    first = outputs.new_version(f"{scratch_dir}/report")
+    df.write.parquet(first)
+    second = outputs.new_version(f"{scratch_dir}/report")
+    spark.range(3).write.parquet(second)
+    assert outputs.read_latest(spark, f"{scratch_dir}/report").count() == 3
+    assert spark.read.parquet(first).count() == 5
