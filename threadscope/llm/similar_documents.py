@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.llm.components import components
@@ -25,13 +25,23 @@ BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, 64).astype(np.uint64) | np.uint64(1)
 
 
+class _Hashes(dict):
+    """Hashes of words, worked out when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        from xxhash import xxh3_64_intdigest
+
+        found = self[word] = xxh3_64_intdigest(word)
+        return found
+
+
 class Shingles:
     """Sorted distinct 64-bit hashes of the word shingles of texts; remembers words' hashes."""
 
     def __init__(self, words: int, limit: int = 500_000):
         from xxhash import xxh3_64_intdigest
 
-        self.words, self.limit, self.hash, self.known = words, limit, xxh3_64_intdigest, {}
+        self.words, self.limit, self.hash, self.known = words, limit, xxh3_64_intdigest, _Hashes()
 
     def of(self, text: str | None) -> np.ndarray:
         """Words are runs of non-space characters with A-Z lower-cased; fewer than a shingle count as one."""
@@ -42,10 +52,7 @@ class Shingles:
             return np.array([self.hash(b" ".join(words), 1)], np.uint64)
         if len(self.known) > self.limit:
             self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self.hash(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         size = len(words) - self.words + 1
         return np.unique(sum(hashes[i:i + size] * _FACTORS[i] for i in range(self.words)))
 
@@ -122,13 +129,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
                                               pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "mark", "rare"])
 
-    described = rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>")
+    described = rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>").checkpoint()
     classes = described.where("n > 0 and doc_id is not null").groupBy("mark").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"))
-    classes = classes.checkpoint()
     postings = classes.select("id", "n", F.explode("rare").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = postings.join(lists.drop("last"), "shingle").checkpoint()
+    lists = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    shared = postings.join(lists.select("shingle", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")), "shingle").checkpoint()
+
+    def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
+        """Whether sets of sizes a and b that share so many of their rarest shingles can be similar.
+
+        Beyond the rarest, neither set has more than its own rest to share.
+        """
+        rest = lambda n: F.ceil(n * percent / 100) - 1
+        return common_rare + F.greatest(rest(a), rest(b)) >= F.ceil((a + b) * percent / (100 + percent))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar."""
@@ -159,16 +173,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
         return both.mapInArrow(search, "a long, b long").checkpoint()
 
-    best = shared.where("id > first").groupBy("id", "first").count().groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
+    stars = shared.where("id > first").groupBy("id", "n", "first", "first_n").count()
+    best = stars.where(can_reach(F.col("n"), F.col("first_n"), F.col("count"))).groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
     links = linked(best.select("a", F.col("id").alias("b")))
     groups = components(links)
     grouped = shared.select("shingle", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     grouped = grouped.join(mixed, "shingle", "left_semi")
-    other = grouped.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")))
+    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("shingle", "id", "n", "component")))
     similar_size = (F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent)
-    rest = grouped.join(other, "shingle").where((F.col("component") < F.col("component_b")) & similar_size).select(
-        F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+    meet = (grouped.shingle == other.shingle_b) & (F.col("component") < F.col("component_b")) & similar_size
+    rest = grouped.join(other, meet).groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), "n", "n_b").count().where(
+        can_reach(F.col("n"), F.col("n_b"), F.col("count"))).select("a", "b")
     groups = components(links.unionByName(linked(rest)))
     by_class = classes.select("mark", "id").join(groups, "id", "left").select("mark", F.coalesce("component", "id").alias("found"))
     return described.select("doc_id", "n", "mark").join(by_class, "mark", "left").select(
