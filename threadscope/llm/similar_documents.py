@@ -139,10 +139,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
         """Whether sets of sizes a and b that share so many of their rarest shingles can be similar.
 
-        Beyond the rarest, neither set has more than its own rest to share.
+        Their sizes must be alike, and beyond the rarest neither set has more than its own rest
+        to share.
         """
         rest = lambda n: F.ceil(n * percent / 100) - 1
-        return common_rare + F.greatest(rest(a), rest(b)) >= F.ceil((a + b) * percent / (100 + percent))
+        alike = F.least(a, b) * 100 >= F.greatest(a, b) * percent
+        return alike & (common_rare + F.greatest(rest(a), rest(b)) >= F.ceil((a + b) * percent / (100 + percent)))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar."""
@@ -156,7 +158,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles.of(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
                                                  ["id", "held"])
 
-        held = rows.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, held binary").dropDuplicates(["id"])
+        held = rows.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, held binary")
         both = pairs.join(held.select(F.col("id").alias("b"), F.col("held").alias("there")), "b").join(
             held.select(F.col("id").alias("a"), F.col("held").alias("here")), "a").select("a", "b", "here", "there")
 
