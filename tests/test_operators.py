@@ -70,7 +70,7 @@ def test_scale_conf_bounds():
     small = scale_conf(10 * 1024 ** 2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     huge = scale_conf(100 * 1024 ** 4, 8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2) + 1
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
 
 
@@ -91,7 +91,7 @@ def test_outputs_never_overwrite(spark, scratch_dir):
     os.makedirs(partial)
     with open(f"{partial}/part-0.parquet", "w") as fh:
         fh.write("x")
-    with pytest.raises(RuntimeError):
+    with pytest.raises(FileExistsError):
         outputs.write_once(spark, df, partial)
     assert os.path.exists(f"{partial}/part-0.parquet")
     first = outputs.new_version(f"{scratch_dir}/report")
@@ -100,3 +100,49 @@ def test_outputs_never_overwrite(spark, scratch_dir):
     spark.range(3).write.parquet(second)
     assert outputs.read_latest(spark, f"{scratch_dir}/report").count() == 3
     assert spark.read.parquet(first).count() == 5
+
+
+def test_reply_loops_of_any_length_have_no_root(spark):
+    from threadscope.operators.threads import resolve_roots
+
+    # loops of 3, 5 and 6 comments, one comment leading into each, and a chain of 5 replies
+    links, start = {}, 100
+    for size in (3, 5, 6):
+        for i in range(size):
+            links[start + i] = start + (i + 1) % size
+        links[start + 50] = start
+        start += 100
+    links |= {1: 0, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 999}
+    typed = spark.createDataFrame([("f", k, k, v) for k, v in links.items()],
+                                  "file_name string, line_no long, comment_id long, in_reply_to long")
+    got = {r.comment_id: (r.root_id, r.hops) for r in resolve_roots(typed, ["file_name"]).collect()}
+    assert got == {k: (1, k - 1) if k <= 6 else (None, None) for k in links}
+
+
+def test_numbers_and_messages_are_read_to_their_end(spark):
+    from threadscope.functions.parse import strict_int
+    from threadscope.sources.feed import reject_reason
+
+    texts = spark.createDataFrame([("5",), ("5\n",), ("5\r\n",), ("-7",)], "t string")
+    assert [r[0] for r in texts.select(strict_int("t")).collect()] == [5, None, None, -7]
+    # made-up payloads with text after the object
+    payloads = spark.createDataFrame([('{"commentID":1}',), ('{"commentID":1}] junk',), ('{"commentID":1}} junk',)], "payload string")
+    assert [r[0] for r in payloads.select(reject_reason()).collect()] == [None, "invalid", "invalid"]
+
+
+def test_replayed_batch_runs_again_but_is_written_once(spark, scratch_dir):
+    from threadscope.streaming.common import batch_writer
+
+    ran = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            ran.add(1)
+            yield row
+
+    batch = spark.range(4).rdd.mapPartitions(counted).toDF("id long")
+    write = batch_writer(f"{scratch_dir}/out")
+    write(batch, 0)
+    write(batch, 0)
+    assert ran.value == 8
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 4

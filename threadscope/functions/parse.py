@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by digits only: no spaces, no decimal point, no
 # thousands separator. A plain cast would also accept " 5" or "5.0".
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -4,8 +4,9 @@ Each comment points at its parent (``in_reply_to``, 0 for a direct comment).
 Following parents one hop per join would need as many rounds as the deepest
 thread. Pointer jumping replaces every pointer by its pointer's pointer each
 round, so a chain of length L resolves in about log2(L) shuffled self-joins,
-whatever the thread sizes. A chain that reaches a missing comment dies; one
-that loops never reaches a root and is reported as unresolved.
+whatever the thread sizes. A comment leaves the rounds once its chain has
+reached a direct comment or a missing one; when a round settles no further
+comment, those that are left reply in a loop or lead into one.
 
 Each round is materialised in the shared checkpoint folder, so a lost
 executor never replays earlier rounds.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from threadscope.session import cut_lineage
 
 
-def resolve_roots(typed: DataFrame, scope: Sequence[str], max_rounds: int = 64) -> DataFrame:
+def resolve_roots(typed: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Root comment id and hop count of every row.
 
     Output: the input rows' ``scope`` columns, ``line_no``, ``comment_id``,
@@ -29,42 +30,39 @@ def resolve_roots(typed: DataFrame, scope: Sequence[str], max_rounds: int = 64)
     Rows sharing a comment id share the chain of that id.
     """
     scope = list(scope)
-    nodes = (typed.groupBy(*scope, F.col("comment_id").alias("id"))
-             .agg(F.min("in_reply_to").alias("parent")))
-    is_root = F.col("parent") == 0
-    state = nodes.select(
-        *scope, "id", is_root.alias("root"),
-        F.when(is_root, F.col("id")).otherwise(F.col("parent")).alias("ptr"),
-        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"))
-    state = cut_lineage(state)
-    for _ in range(max_rounds):
-        look = state.select(*scope, F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"),
-                            F.col("dist").alias("dist2"))
-        nxt = state.join(look, [*scope, "ptr"], "left")
-        jumped = nxt.select(
-            *scope, "id", "root",
-            F.when(F.col("root"), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-            F.when(F.col("root"), F.col("dist"))
-            .otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-            (~F.col("root") & ~F.col("ptr").eqNullSafe(F.col("ptr2"))).alias("moved"))
-        jumped = cut_lineage(jumped)
-        moved = jumped.where("moved").limit(1).count()
-        state = jumped.drop("moved")
-        if not moved:
+    nodes = typed.groupBy(*scope, F.col("comment_id").alias("id")).agg(F.min("in_reply_to").alias("ptr"))
+    state = [*scope, "id", "ptr", "dist"]
+    replies = nodes.where(F.coalesce(F.col("ptr") != 0, F.lit(True))).withColumn("dist", F.lit(1).cast("bigint"))
+    pending = cut_lineage(replies.select(*state))
+    direct = nodes.where(F.col("ptr") == 0).select(*scope, "id", F.lit(0).cast("bigint").alias("dist"), F.col("id").alias("root"))
+    missing = pending.select(*scope, F.col("ptr").alias("id")).distinct().join(nodes, [*scope, "id"], "left_anti").select(
+        *scope, "id", F.lit(0).cast("bigint").alias("dist"), F.lit(None).cast("bigint").alias("root"))
+    settled, latest = [direct], direct.unionByName(missing)
+    while True:
+        # a pending comment points at another one, or at one that was settled just before
+        ends = latest.select(*scope, F.col("id").alias("ptr"), F.col("dist").alias("_more"), "root", F.lit(True).alias("_done"))
+        seen = cut_lineage(pending.join(ends, [*scope, "ptr"], "left"))
+        latest = seen.where("_done").select(*scope, "id", (F.col("dist") + F.col("_more")).alias("dist"), "root")
+        if latest.isEmpty():
             break
-    roots = state.where("root").select(*scope, F.col("id").alias("ptr"), F.lit(True).alias("at_root"))
-    resolved = (state.join(roots, [*scope, "ptr"], "left")
-                .select(*scope, F.col("id").alias("start"),
-                        F.when(F.col("at_root"), F.col("ptr")).alias("start_root"),
-                        F.when(F.col("at_root"), F.col("dist")).alias("start_hops")))
+        settled.append(latest)
+        pending = seen.where("_done is null").select(*state)
+        jumps = pending.select(*scope, F.col("id").alias("ptr"), F.col("ptr").alias("_next"), F.col("dist").alias("_more"))
+        pending = cut_lineage(pending.join(jumps, [*scope, "ptr"], "left").select(
+            *scope, "id", F.coalesce("_next", "ptr").alias("ptr"),
+            (F.col("dist") + F.coalesce("_more", F.lit(0))).alias("dist")))
+    roots = settled[0]
+    for done in settled[1:]:
+        roots = roots.unionByName(done.where(F.col("root").isNotNull()))
+    roots = roots.select(*scope, F.col("id").alias("in_reply_to"), F.col("root").alias("root_id"), F.col("dist").alias("_hops"))
     rows = typed.select(*scope, "line_no", "comment_id", "in_reply_to")
-    j = rows.join(resolved, [*[rows[c] == resolved[c] for c in scope],
-                             rows["in_reply_to"] == resolved["start"]], "left")
-    direct = F.col("in_reply_to") == 0
-    return j.select(
-        *[rows[c] for c in scope], "line_no", "comment_id",
-        F.when(direct, F.col("comment_id")).otherwise(F.col("start_root")).alias("root_id"),
-        F.when(direct, F.lit(0)).otherwise(F.col("start_hops") + 1).cast("int").alias("hops"))
+    is_direct = F.coalesce(F.col("in_reply_to") == 0, F.lit(False))
+    starts = rows.where(is_direct).select(
+        *scope, "line_no", "comment_id", F.col("comment_id").alias("root_id"), F.lit(0).alias("hops"))
+    replies = rows.where(~is_direct).join(roots, [*scope, "in_reply_to"], "left").select(
+        *scope, "line_no", "comment_id", F.col("root_id").cast(typed.schema["comment_id"].dataType).alias("root_id"),
+        (F.col("_hops") + 1).cast("int").alias("hops"))
+    return starts.unionByName(replies)
 
 
 def thread_sizes(roots: DataFrame, typed: DataFrame, scope: Sequence[str]) -> DataFrame:

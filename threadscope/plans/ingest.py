@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators import ordered
+from threadscope.session import scratch_path
 from threadscope.sources import archive, feed, outputs, tables
 from threadscope.sources.archive import TYPED_COLUMNS
 
@@ -133,7 +134,9 @@ def run_feed_decode(raw: DataFrame, typed_path: str, quarantine_path: str) -> st
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed comments of the CSV archive; untypeable records are quarantined."""
-    return archive.accepted(tables.raw_archive(spark, data_dir))
+    run = scratch_path(spark, "archive-ingest")
+    run_archive_ingest(spark, tables.raw_archive(spark, data_dir), f"{run}/typed", f"{run}/quarantine")
+    return archive.read_typed(spark, f"{run}/typed").drop("created_date")
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +146,9 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed comments decoded from the topic messages."""
-    return feed.accepted(tables.raw_feed(spark, data_dir))
+    run = scratch_path(spark, "feed-decode")
+    run_feed_decode(tables.raw_feed(spark, data_dir), f"{run}/typed", f"{run}/quarantine")
+    return outputs.read_latest(spark, f"{run}/typed")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +158,16 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed archive rows encoded as topic messages keyed by the running counter."""
-    return publish_messages(tables.typed_archive(spark, data_dir))
+    messages = publish_messages(tables.typed_archive(spark, data_dir))
+    folder = f"{scratch_path(spark, 'archive-publish')}/messages"
+    write_messages(messages, folder)
+    return spark.read.schema(messages.schema).json(folder)
 
 
 def comment_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment id from the topic, the last delivery winning."""
-    decoded = feed.accepted(tables.raw_feed(spark, data_dir), extra=["published_at"])
-    return latest_versions(decoded)
+    folder = run_latest_state(spark, tables.raw_feed(spark, data_dir), f"{scratch_path(spark, 'latest-state')}/state")
+    return spark.read.parquet(folder).drop("published_at")
 
 
 def duplicate_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.plans import activity, articles, influence
+from threadscope.session import cut_lineage, scratch_path
 from threadscope.sources import outputs, tables
 
 
@@ -95,21 +96,28 @@ def all_slot_lines(comments: DataFrame) -> DataFrame:
     return out
 
 
+def _written(lines: DataFrame, purpose: str) -> DataFrame:
+    """Write the text outputs to a fresh folder and return the lines with their windows."""
+    lines = cut_lineage(lines)
+    write_lines(lines, f"{scratch_path(lines.sparkSession, purpose)}/lines", replace=False)
+    return lines
+
+
 # ---- entry points reading a data folder -------------------------------------------
 
 def article_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-article reports as text lines, per horizon and window."""
-    return all_article_lines(tables.typed_archive(spark, data_dir))
+    return _written(all_article_lines(tables.typed_archive(spark, data_dir)), "article-reports")
 
 
 def slot_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity histograms as text lines, per horizon and window."""
-    return all_slot_lines(tables.typed_archive(spark, data_dir))
+    return _written(all_slot_lines(tables.typed_archive(spark, data_dir)), "slot-reports")
 
 
 def user_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """User rankings as text lines, per horizon and period."""
-    return user_lines(influence.combined_rankings(influence.stable_valid_rows(spark, data_dir)))
+    return _written(user_lines(influence.combined_rankings(influence.stable_valid_rows(spark, data_dir))), "user-reports")
 
 
 def write_article_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:

@@ -29,13 +29,12 @@ def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 *
     """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores`` cores.
 
     Scans read ``partition_bytes`` per task; shuffles start with about one
-    partition per ``partition_bytes`` of input (at least two per core, at most
-    100,000) and adaptive execution merges small ones to the same advisory
+    partition per ``partition_bytes`` of input (at least two per core) and adaptive execution merges small ones to the same advisory
     size, so each shuffle partition fits in an executor's memory without
     spilling in the common case, and skewed partitions over five times the
     median are split.
     """
-    shuffle = max(2 * total_cores, min(100_000, input_bytes // partition_bytes + 1))
+    shuffle = max(2 * total_cores, input_bytes // partition_bytes + 1)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),

@@ -62,8 +62,10 @@ def reject_reason(payload: Column | str = "payload", parsed: Column | None = Non
     v = F.try_parse_json(payload) if parsed is None else parsed
     keys = F.json_object_keys(payload)
     # The parser stops after the first value, so trailing text is caught by
-    # requiring the payload to be exactly one element when wrapped in brackets.
-    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    # requiring the payload to be exactly one element when wrapped in brackets,
+    # and exactly one field's value in braces: no text can close both early.
+    single = ((F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+              & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))) == 1))
     is_object = v.isNotNull() & keys.isNotNull() & single
     fields_ok = F.lit(True)
     for name in RAW_FIELDS:

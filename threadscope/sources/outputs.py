@@ -68,12 +68,18 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parq
     """Write ``df`` to ``folder`` unless it is already committed there.
 
     Returns False when the folder was already committed (nothing written).
-    A folder holding visible files without a success marker was left by a
-    write interrupted while committing; it is reported, never deleted.
+    Every attempt writes to a hidden folder of its own next to ``folder`` and
+    is renamed when complete, so a stop at any time leaves either the whole
+    output or none, and a later attempt never meets an earlier one's files.
     """
     if committed(spark, folder):
         return False
     if has_visible_files(spark, folder):
-        raise RuntimeError(f"{folder} holds a partly committed write; inspect it before rerunning")
-    df.write.mode("append").format(fmt).save(folder)
+        raise FileExistsError(f"{folder} holds files that were not written as a whole")
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempt-{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(attempt)
+    source, fs = _fs(spark, attempt)
+    if not fs.rename(source, _fs(spark, folder)[0]):
+        raise OSError(f"{attempt} could not be renamed to {folder}")
     return True

@@ -23,40 +23,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan that yields far fewer tasks than there are cores.
-
-    Parquet is split by row group, so a table written as a few large row
-    groups is read by a few tasks, and the per-row work fused into the scan
-    (parsing JSON) would run on a few cores. When the scan has less than half
-    as many partitions as the cluster has cores, rows are hashed on ``keys``
-    (unique per row, so evenly) into the session's shuffle partitions, which
-    adaptive execution then merges down to partitions of at least its minimum
-    size: small inputs on a big cluster do not become thousands of tiny
-    tasks. Large inputs, which split into many tasks anyway, are never
-    shuffled.
-    """
-    try:
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(*keys) if have * 2 <= cores else df
-
-
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw archive records: 15 text fields as written, with file name and line number."""
     return load(spark, data_dir, ARCHIVE)
 
 
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw topic messages: partition, offset, key, publication time and payload.
-
-    Decoding a JSON payload costs far more than moving it, so a dump read by
-    too few tasks is spread over the cores first (typing archive text is
-    cheaper than such a shuffle, so the archive is read as it is).
-    """
-    return spread(load(spark, data_dir, FEED), ["topic_partition", "msg_offset"])
+    """Raw topic messages: partition, offset, key, publication time and payload."""
+    return load(spark, data_dir, FEED)
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,27 +82,27 @@ def require_fresh_output(spark: SparkSession, out_path: str, checkpoint_path: st
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 single_file: bool = False, reuse: bool = False) -> Callable[[DataFrame, int], None]:
+                 reuse: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch once to ``path/batch_id=<n>``.
 
     A batch replayed after a failure finds its folder already committed (the
-    content is the same, being computed from the same offsets) and is not
-    written again, so downstream readers of ``path`` never see a batch twice.
-    ``single_file`` keeps a batch in one file, so a downstream stream never
-    reads half of it in one trigger and the rest in the next. ``reuse``
+    content is the same, being computed from the same offsets). It is run but
+    not written again: its stateful operators must still commit their state,
+    and downstream readers of ``path`` never see a batch twice. A batch's
+    folder appears as a whole, so a downstream stream reads all of it in one
+    trigger. ``reuse``
     persists the micro-batch while ``transform`` reads it more than once, so
     the batch's stateful operators run once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
         if outputs.committed(batch.sparkSession, folder):
+            batch.write.format("noop").mode("overwrite").save()
             return
         if reuse:
             batch = batch.persist()
         try:
             out = transform(batch) if transform else batch
-            if single_file:
-                out = out.coalesce(1)
             outputs.write_once(batch.sparkSession, out, folder)
         finally:
             if reuse:
