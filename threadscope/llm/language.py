@@ -76,7 +76,7 @@ def _clusters(rows: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
     return centres
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 800, clusters: int = 4,
+def fit_language_model(labelled: DataFrame, per_language: int = 500, clusters: int = 4,
                        margin: float = 0.5, seed: int = 7) -> LanguageModel:
     """Learn from the columns doc_id, text and lang of `labelled`.
 

@@ -20,6 +20,8 @@ from threadscope.llm.components import components
 from threadscope.llm.tables import table
 
 CELLS = 1 << 16
+#: Parts of the hash range in which a set's shingles are counted, to rule out unlike pairs early.
+PARTS = 128
 #: Ids up to which a list of documents is sent to every task; longer ones are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, 64).astype(np.uint64) | np.uint64(1)
@@ -118,7 +120,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
         shingles = Shingles(words)
         for batch in batches:
-            sizes, marks, rare = [], [], []
+            sizes, marks, rare, parts = [], [], [], []
             for text in batch.column(1):
                 found = shingles.of(text.as_py())
                 first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
@@ -126,12 +128,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 sizes.append(len(found))
                 marks.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
                 rare.append(found[order[:first]].view(np.int64))
+                parts.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=PARTS).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "mark", "rare"])
+                                              pa.array(rare, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
+                                             ["doc_id", "n", "mark", "rare", "parts"])
 
-    described = rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>").checkpoint()
+    described = rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>, parts array<int>").checkpoint()
     classes = described.where("n > 0 and doc_id is not null").groupBy("mark").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"))
+        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("parts").alias("parts"))
     postings = classes.select("id", "n", F.explode("rare").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     shared = postings.join(lists.select("shingle", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")), "shingle").checkpoint()
@@ -148,7 +152,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar."""
-        pairs = pairs.checkpoint()
+        counted = lambda end: classes.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parts").alias(f"parts_{end}"))
+        at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+        pairs = pairs.join(counted("a"), "a").join(counted("b"), "b").where(
+            at_most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b").checkpoint()
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         few = wanted.count() <= BROADCAST_IDS
 
