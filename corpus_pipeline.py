@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from threadscope.llm.language import fit_language_model, identify
 from threadscope.llm.line_dedup import dedup_lines
 from threadscope.llm.packing import pack
 from threadscope.llm.similar_documents import similar_documents
-from threadscope.llm.tables import table
+from threadscope.llm.tables import shared_folder, table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is written to a new folder below
     spark.checkpoint.dir, or the warehouse where that is not set, and read by the next stage."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    folder = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = shared_folder(spark)
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.llm.components import components
-from threadscope.llm.tables import table
+from threadscope.llm.tables import table, written
 
 CELLS = 1 << 16
 #: Parts of the hash range in which a set's shingles are counted, to rule out unlike pairs early.
@@ -133,12 +133,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                               pa.array(rare, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
                                              ["doc_id", "n", "mark", "rare", "parts"])
 
-    described = rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>, parts array<int>").checkpoint()
+    described = written(rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>, parts array<int>"))
     classes = described.where("n > 0 and doc_id is not null").groupBy("mark").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("parts").alias("parts"))
+        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"))
     postings = classes.select("id", "n", F.explode("rare").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    shared = postings.join(lists.select("shingle", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")), "shingle").checkpoint()
+    in_order = Window.partitionBy("shingle").orderBy("id")
+    listed = postings.withColumn("head", F.first(F.struct("id", "n")).over(in_order)).withColumn("next", F.lead("id").over(in_order))
+    shared = written(listed.where("head.id < id or next is not null").select(
+        "shingle", "id", "n", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
 
     def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
         """Whether sets of sizes a and b that share so many of their rarest shingles can be similar.
@@ -152,22 +154,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar."""
-        counted = lambda end: classes.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parts").alias(f"parts_{end}"))
+        counted = lambda end: described.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parts").alias(f"parts_{end}"))
         at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
-        pairs = pairs.join(counted("a"), "a").join(counted("b"), "b").where(
-            at_most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b").checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        few = wanted.count() <= BROADCAST_IDS
+        pairs = written(pairs.join(counted("a"), "a").join(counted("b"), "b").where(
+            at_most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
+        few = pairs.count() <= BROADCAST_IDS
+        sent = F.broadcast if few else lambda ids: ids
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shingles = Shingles(words)
+            shingles, last, held = Shingles(words), None, b""
             for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles.of(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-                                                 ["id", "held"])
-
-        held = rows.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, held binary")
-        both = pairs.join(held.select(F.col("id").alias("b"), F.col("held").alias("there")), "b").join(
-            held.select(F.col("id").alias("a"), F.col("held").alias("here")), "a").select("a", "b", "here", "there")
+                for at in range(0, len(batch), 256):
+                    part, found = batch.slice(at, 256), []
+                    for text in part.column(2):
+                        if last is None or text != last:
+                            last, held = text, shingles.of(text.as_py()).tobytes()
+                        found.append(held)
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.binary())], ["a", "b", "held"])
+
+        members = rows.join(sent(pairs), F.col("doc_id") == F.col("b")).select("a", "b", "text").mapInArrow(sets, "a long, b long, held binary").withColumnRenamed("held", "there")
+        heads = rows.join(sent(pairs.select("a").distinct()), F.col("doc_id") == F.col("a")).select("a", F.col("a").alias("b"), "text").mapInArrow(
+            sets, "a long, b long, held binary").select("a", F.col("held").alias("here"))
+        both = members.join(heads, "a").select("a", "b", "here", "there")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -180,7 +188,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                         keep[at:at + len(there)] = t_occurrence(np.frombuffer(batch.column(2)[begin].as_py(), np.uint64), there, percent)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
 
-        return both.mapInArrow(search, "a long, b long").checkpoint()
+        return written(both.mapInArrow(search, "a long, b long"))
 
     stars = shared.where("id > first").groupBy("id", "n", "first", "first_n").count()
     best = stars.where(can_reach(F.col("n"), F.col("first_n"), F.col("count"))).groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
