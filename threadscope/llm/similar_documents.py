@@ -114,32 +114,51 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     common = _common_cells(docs, words)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
         shingles = Shingles(words)
         for batch in batches:
-            sizes, marks, rare, parts = [], [], [], []
+            sizes, marks, parts = [], [], []
             for text in batch.column(1):
                 found = shingles.of(text.as_py())
-                first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                order = np.lexsort((found, common[(found >> np.uint64(48)).astype(np.int64)]))
                 sizes.append(len(found))
                 marks.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
-                rare.append(found[order[:first]].view(np.int64))
                 parts.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=PARTS).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(rare, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
-                                             ["doc_id", "n", "mark", "rare", "parts"])
-
-    described = written(rows.mapInArrow(describe, "doc_id long, n long, mark binary, rare array<long>, parts array<int>"))
-    classes = described.where("n > 0 and doc_id is not null").groupBy("mark").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"))
-    postings = classes.select("id", "n", F.explode("rare").alias("shingle"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
+                                              pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "key", "n", "mark", "parts"])
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of each text of which a similar one must share some."""
+        shingles = Shingles(words)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                sizes, rare = [], []
+                for text in part.column(1):
+                    found = shingles.of(text.as_py())
+                    order = np.lexsort((found, common[(found >> np.uint64(48)).astype(np.int64)]))
+                    sizes.append(len(found))
+                    rare.append(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
+                counts = [len(r) for r in rare]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), counts)), pa.array(np.repeat(sizes, counts), pa.int64()),
+                                                  pa.array(np.concatenate(rare).view(np.int64))], ["id", "n", "shingle"])
+
+    described = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, parts array<int>"))
+    valid = described.where("n > 0 and doc_id is not null")
+    classes = valid.groupBy("mark").agg(F.min("doc_id").alias("id"))
+    copies = written(valid.select("mark", "doc_id", "key").join(classes, "mark").where("doc_id > id").select("doc_id", "key"))
+    few_copies = copies.count() <= BROADCAST_IDS
+    postings = keyed.where("doc_id is not null and text is not null").join(
+        F.broadcast(copies) if few_copies else copies, ["doc_id", "key"], "left_anti").select("doc_id", "text").mapInArrow(
+        rarest, "id long, n long, shingle long")
+    # Rows that repeat a document come one after the other in a list; the first of them is kept.
     in_order = Window.partitionBy("shingle").orderBy("id")
-    listed = postings.withColumn("head", F.first(F.struct("id", "n")).over(in_order)).withColumn("next", F.lead("id").over(in_order))
-    shared = written(listed.where("head.id < id or next is not null").select(
+    listed = postings.select("*", F.first(F.struct("id", "n")).over(in_order).alias("head"),
+                             F.lag("id").over(in_order).alias("before"), F.lead("id").over(in_order).alias("after"))
+    shared = written(listed.where("before < id or (before is null and after is not null)").select(
         "shingle", "id", "n", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
 
     def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
