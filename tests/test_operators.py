@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from threadscope.functions.timeparts import DAY_MS, HOUR_MS
-from threadscope.operators import ordered, threads, windows
+from threadscope.operators import credits, ordered, threads, windows
 
 
 def test_prefix_max_and_ordinal_match_brute_force(spark):
@@ -146,3 +146,14 @@ def test_replayed_batch_runs_again_but_is_written_once(spark, scratch_dir):
     write(batch, 0)
     assert ran.value == 8
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 4
+
+
+def test_each_reply_meets_one_copy_of_its_parent(spark):
+    """1,000 copies of a comment with 1,000 replies between them: each reply credits the copy before it."""
+    even, n = F.col("id") % 2 == 0, 2_000
+    valid = spark.range(n).select(
+        F.lit("f").alias("file_name"), F.col("id").alias("line_no"), F.timestamp_seconds("id").alias("created_at"),
+        F.when(even, 7).otherwise(F.col("id") + 100).alias("comment_id"), F.col("id").alias("user_id"),
+        F.when(even, 1).otherwise(2).alias("depth"), F.when(even, 0).otherwise(7).alias("in_reply_to"))
+    found = credits.direct_credits(valid, ["file_name"], "line_no").select("line_no", "root_seq", "credited_user_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i - 1, i - 1) for i in range(1, n, 2)]

@@ -9,6 +9,8 @@ thread's root author through the latest earlier credited first-level reply.
 The joins are plain shuffled equi-joins on (scope, comment id). A thread with
 very many replies makes one join key hot on the reply side only; the other
 side holds one row per comment copy, so adaptive skew-join splitting applies.
+Each copy covers the positions up to the next copy of the same comment, so a
+reply meets exactly one of them and nothing has to be grouped afterwards.
 Roots are never broadcast: their number grows with the data.
 """
 
@@ -16,11 +18,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.scoring import bonus_likes
 
+
+def _with_next_copy(comments: DataFrame, scope: Sequence[str], seq: str) -> DataFrame:
+    """Comments with `_next`, the position of the next copy of the same comment (NULL for the last)."""
+    copies = Window.partitionBy(*scope, "comment_id").orderBy(seq)
+    return comments.withColumn("_next", F.lead(seq).over(copies))
+
+
+def _answers(seq: str, parent_seq: str) -> Column:
+    """Whether the copy at `parent_seq` is the latest one before the reply at `seq`."""
+    return (F.col(parent_seq) < F.col(seq)) & (F.col("_next").isNull() | (F.col(seq) <= F.col("_next")))
+
+
 def influence_rows(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows usable for scoring: likes after the pick bonus, known likes and author.
 
@@ -41,25 +55,16 @@ def direct_credits(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFram
     root_created_at and root_seq (the credited direct comment's time and position).
     """
     scope = list(scope)
-    roots = valid.where(F.col("depth") == 1).select(
-        *[F.col(c).alias(f"_r_{c}") for c in scope],
-        F.col("comment_id").alias("_root_id"), F.col(seq).alias("_root_seq"),
-        F.col("user_id").alias("_root_user"), F.col("created_at").alias("_root_created"))
+    roots = _with_next_copy(valid.where(F.col("depth") == 1), scope, seq).select(
+        *[F.col(c).alias(f"_r_{c}") for c in scope], "_next",
+        F.col("comment_id").alias("root_id"), F.col(seq).alias("root_seq"),
+        F.col("user_id").alias("credited_user_id"), F.col("created_at").alias("root_created_at"))
     replies = valid.where(F.col("depth") == 2).select(*scope, seq, "comment_id", "in_reply_to",
                                                       "created_at")
     cond = [F.col(c) == F.col(f"_r_{c}") for c in scope]
-    cond += [F.col("in_reply_to") == F.col("_root_id"), F.col("_root_seq") < F.col(seq)]
-    matched = replies.join(roots, cond, "inner")
-    latest = F.max_by(F.struct("_root_user", "_root_created", "_root_seq"), F.col("_root_seq"))
-    picked = (matched.groupBy(*scope, seq)
-              .agg(F.first("comment_id").alias("comment_id"),
-                   F.first("in_reply_to").alias("root_id"),
-                   F.first("created_at").alias("created_at"),
-                   latest.alias("_p")))
-    return picked.select(*scope, seq, "comment_id", "root_id",
-                         F.col("_p._root_user").alias("credited_user_id"), "created_at",
-                         F.col("_p._root_created").alias("root_created_at"),
-                         F.col("_p._root_seq").alias("root_seq"))
+    cond += [F.col("in_reply_to") == F.col("root_id"), _answers(seq, "root_seq")]
+    return replies.join(roots, cond).select(*scope, seq, "comment_id", "root_id", "credited_user_id",
+                                            "created_at", "root_created_at", "root_seq")
 
 
 def nested_credits(valid: DataFrame, direct: DataFrame, scope: Sequence[str], seq: str) -> DataFrame:
@@ -69,24 +74,16 @@ def nested_credits(valid: DataFrame, direct: DataFrame, scope: Sequence[str], se
     credited user; depth 4 and deeper never score.
     """
     scope = list(scope)
-    parents = direct.select(
-        *[F.col(c).alias(f"_p_{c}") for c in scope],
+    parents = _with_next_copy(direct, scope, seq).select(
+        *[F.col(c).alias(f"_p_{c}") for c in scope], "_next",
         F.col("comment_id").alias("_parent_id"), F.col(seq).alias("_parent_seq"),
-        F.col("root_id").alias("_root_id"), F.col("credited_user_id").alias("_user"),
-        F.col("root_seq").alias("_root_seq"))
+        "root_id", "credited_user_id", "root_seq")
     replies = valid.where(F.col("depth") == 3).select(*scope, seq, "comment_id", "in_reply_to",
                                                       "created_at")
     cond = [F.col(c) == F.col(f"_p_{c}") for c in scope]
-    cond += [F.col("in_reply_to") == F.col("_parent_id"), F.col("_parent_seq") < F.col(seq)]
-    matched = replies.join(parents, cond, "inner")
-    latest = F.max_by(F.struct("_root_id", "_user", "_root_seq"), F.col("_parent_seq"))
-    picked = (matched.groupBy(*scope, seq)
-              .agg(F.first("comment_id").alias("comment_id"),
-                   F.first("created_at").alias("created_at"),
-                   latest.alias("_p")))
-    return picked.select(*scope, seq, "comment_id", F.col("_p._root_id").alias("root_id"),
-                         F.col("_p._user").alias("credited_user_id"), "created_at",
-                         F.col("_p._root_seq").alias("root_seq"))
+    cond += [F.col("in_reply_to") == F.col("_parent_id"), _answers(seq, "_parent_seq")]
+    return replies.join(parents, cond).select(*scope, seq, "comment_id", "root_id", "credited_user_id",
+                                              "created_at", "root_seq")
 
 
 def first_comment_flags(valid: DataFrame, scope: Sequence[str], seq: str) -> DataFrame:

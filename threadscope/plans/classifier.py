@@ -1,13 +1,8 @@
 """Editor's-pick classifier: which direct comments do editors pick?
 
-A logistic regression over features of the comment and its context, trained
-with Spark ML (distributed gradient steps over the rows) on the training
-articles and applied to every direct comment with known likes.
-
-Context features compare a comment's likes with the other direct comments on
-the same article and UTC day. They come from one aggregate per (article, day)
-joined back, never from a window over an article, so a hot article does not
-land in one task.
+A logistic regression over features of the comment's own columns, trained with
+Spark ML (distributed gradient steps over the rows) on the training articles
+and applied to every direct comment with known likes.
 """
 
 from __future__ import annotations
@@ -19,11 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.functions.timeparts import hour_of_day, utc_day
+from threadscope.functions.timeparts import hour_of_day
 from threadscope.sources import tables
 
-FEATURES = ["log_likes", "likes_share", "likes_vs_mean", "is_comment", "log_words",
-            "night", "log_location"]
+FEATURES = ["log_likes", "is_comment", "log_words", "night", "log_location"]
 
 
 def held_out(article_id: Column) -> Column:
@@ -33,17 +27,11 @@ def held_out(article_id: Column) -> Column:
 
 def features(typed: DataFrame) -> DataFrame:
     """Direct comments with known likes and their model features."""
-    rows = (typed.where((F.col("depth") == 1) & F.col("recommendations").isNotNull())
-            .withColumn("day", utc_day("created_at")))
-    ctx = (rows.groupBy("article_id", "day")
-           .agg(F.max("recommendations").alias("_max"), F.avg("recommendations").alias("_avg")))
     r = F.greatest(F.col("recommendations"), F.lit(0)).cast("double")
-    return (rows.join(ctx, ["article_id", "day"])
+    return (typed.where((F.col("depth") == 1) & F.col("recommendations").isNotNull())
             .select("file_name", "line_no", "article_id",
                     F.col("editors_selection").cast("double").alias("label"),
                     F.log1p(r).alias("log_likes"),
-                    (r / F.greatest(F.col("_max"), F.lit(1)).cast("double")).alias("likes_share"),
-                    (F.log1p(r) - F.log1p(F.greatest(F.col("_avg"), F.lit(0.0)))).alias("likes_vs_mean"),
                     (F.col("comment_type") == "comment").cast("double").alias("is_comment"),
                     F.log1p(F.greatest(F.col("article_word_count"), F.lit(0))).alias("log_words"),
                     (hour_of_day("created_at") < 6).cast("double").alias("night"),
