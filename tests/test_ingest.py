@@ -114,7 +114,7 @@ def test_csv_files_read_back_equal(spark, odd_dir, scratch_dir):
     raw = tables.raw_archive(spark, odd_dir).where(complete)
     path = f"{scratch_dir}/csv"
     archive.write_csv_files(raw.orderBy("line_no").coalesce(1), path)
-    back = archive.read_csv_files(spark, path)
+    back = archive.read_csv_files(spark, path, header=False)
     position = F.row_number().over(Window.orderBy("line_no")).cast("bigint")
     a = raw.select(*archive.RAW_FIELDS, position.alias("line_no"))
     b = back.select(*archive.RAW_FIELDS, "line_no")
@@ -122,6 +122,15 @@ def test_csv_files_read_back_equal(spark, odd_dir, scratch_dir):
     assert a.exceptAll(b).count() == 0
 
 
+def test_short_csv_records_stay_short(spark, scratch_dir):
+    n = len(archive.RAW_FIELDS)
+    rows = [tuple("a" * n), ("a", None, 'b "c",\n') + (None,) * (n - 3)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in archive.RAW_FIELDS))
+    archive.write_csv_files(raw.coalesce(1), f"{scratch_dir}/csv")
+    back = archive.read_csv_files(spark, f"{scratch_dir}/csv", header=False).orderBy("line_no")
+    assert [tuple(r) for r in back.select(*archive.RAW_FIELDS).collect()] == [rows[0], ("a", "") + rows[1][2:]]
+
+
 def test_latest_state_merge_is_idempotent(spark, small_dir):
     decoded = feed.accepted(tables.raw_feed(spark, small_dir), extra=["published_at"])
     once = ingest.merge_latest(None, decoded)
@@ -139,7 +148,7 @@ def test_csv_line_numbers_across_splits(spark, medium_dir, scratch_dir):
     archive.write_csv_files(raw.orderBy("line_no").coalesce(1), path)
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
     try:
-        back = archive.read_csv_files(spark, path, multi_line=False)
+        back = archive.read_csv_files(spark, path, multi_line=False, header=False)
         assert back.rdd.getNumPartitions() > 1
         position = F.row_number().over(Window.orderBy("line_no")).cast("bigint")
         a = raw.select(*archive.RAW_FIELDS, position.alias("line_no"))

@@ -9,6 +9,9 @@ report reads the typed rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,7 +117,8 @@ def rejects(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool = True,
+                   header: bool = True) -> DataFrame:
     """Read archive CSV files into the raw layout with ``file_name`` and ``line_no``.
 
     The schema is fixed (15 text fields, no inference). Quoted fields may hold
@@ -127,7 +131,7 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
     numbered within their split.
     """
     reader = (spark.read.schema(RAW_SCHEMA)
-              .option("header", True).option("quote", '"').option("escape", '"')
+              .option("header", header).option("quote", '"').option("escape", '"')
               .option("mode", "PERMISSIVE").option("multiLine", multi_line)
               # an empty field is an empty text; only a record that ends early has NULLs
               .option("nullValue", "\u0000<null>\u0000").option("emptyValue", "")
@@ -137,17 +141,18 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
     rid = F.monotonically_increasing_id()
     rows = df.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.shiftright(rid, 33).alias("task"),
         F.col("*"),
         (rid.bitwiseAND(F.lit((1 << 33) - 1))).alias("pos"))
-    splits = (rows.groupBy("file_name", "block_start", "task")
+    splits = (rows.groupBy("file_path", "block_start", "task")
               .agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("file_name").orderBy("block_start", "task")
+    w = Window.partitionBy("file_path").orderBy("block_start", "task")
     splits = splits.withColumn(
         "before", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                              F.lit(0)))
-    numbered = rows.join(splits.drop("n"), ["file_name", "block_start", "task"])
+    numbered = rows.join(splits.drop("n"), ["file_path", "block_start", "task"])
     return numbered.select(
         "file_name",
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
@@ -155,12 +160,18 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
 
 
 def write_csv_files(raw: DataFrame, path: str) -> None:
-    """Write raw records as CSV with a header into a new folder of part files."""
-    (raw.select(*RAW_FIELDS).write.mode("errorifexists")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("emptyValue", '""').option("quoteAll", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    """Write raw records as CSV without a header into a new folder of part files.
+
+    Every field is quoted. A record that ends early stays short: its missing last fields are
+    not written, so reading it back gives NULLs there and not empty texts. A field missing
+    before a later one is written as an empty text, as CSV cannot leave it out.
+    """
+    quoted = []
+    for i, f in enumerate(RAW_FIELDS):
+        text = F.concat(F.lit('"'), F.replace(F.col(f), F.lit('"'), F.lit('""')), F.lit('"'))
+        later = [F.col(g).isNotNull() for g in RAW_FIELDS[i + 1:]]
+        quoted.append(F.coalesce(text, F.when(reduce(or_, later, F.lit(False)), F.lit('""'))))
+    raw.select(F.concat_ws(",", *quoted).alias("value")).write.mode("errorifexists").text(path)
 
 
 class ArchiveRejected(ValueError):
