@@ -11,6 +11,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
+from operator import add
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,7 +24,8 @@ from threadscope.llm.tables import table
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _SPACES = "\t\n\r\x0b\x0c"
-_LETTERS = re.compile(r"[^\W\d_]*")
+# the letters that a word begins with, and the rest of it
+_PARTS = re.compile(r"([^\W\d_]*)([^ ]*) ")
 
 
 class WordEncoder:
@@ -54,21 +57,25 @@ class WordEncoder:
         if not self.by_stem:
             self.words.update(zip(words, self._encode(words)))
             return
-        parts = []
-        for word in words:
-            stem = word if word.isalpha() else _LETTERS.match(word)[0]
-            rest = word[len(stem):]
-            if not word.isascii() and ("Σ" in word or not is_normalized("NFC", word)):
-                stem, rest = "", word
-            parts.append((stem.lower(), rest))
-        if new := list({stem for stem, _ in parts}.difference(self.stems)):
-            ids = np.frombuffer(self._encode([" ".join(new)])[0], "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            cut = [x.tobytes() for x in np.split(ids, ends[:-1])] if len(ends) == len(new) else self._encode(new)
+        joined = " ".join(words)
+        if "Σ" in joined or not is_normalized("NFC", joined):
+            whole = [word for word in words if "Σ" in word or not is_normalized("NFC", word)]
+            self.words.update(zip(whole, self._encode(whole)))
+            words = list(set(words).difference(whole))
+            joined = " ".join(words)
+        if not words:
+            return
+        stems, rests = zip(*_PARTS.findall(joined + " "))
+        stems = " ".join(stems).lower().split(" ")
+        if new := list(set(stems).difference(self.stems)):
+            data = self._encode([" ".join(new)])[0]
+            ends = 4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4
+            cut = [data[a:b] for a, b in pairwise([0, *ends.tolist()])] if len(ends) == len(new) else self._encode(new)
             self.stems.update(zip(new, cut))
-        if new := list({rest for _, rest in parts}.difference(self.stems)):
+        if new := list(set(rests).difference(self.stems)):
             self.stems.update(zip(new, self._encode(new)))
-        self.words.update((word, self.stems[stem] + self.stems[rest]) for word, (stem, rest) in zip(words, parts))
+        known = self.stems.__getitem__
+        self.words.update(zip(words, map(add, map(known, stems), map(known, rests))))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
