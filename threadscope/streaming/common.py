@@ -17,6 +17,7 @@ import contextlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +40,16 @@ def file_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Raw messages from records in the layout of Spark's Kafka source; keys that are no number give NULL."""
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("topic_partition"),
+        F.col("key").cast("string").try_cast("bigint").alias("msg_key"),
+        F.col("timestamp").alias("published_at"),
+        F.col("value").cast("string").alias("payload"))
+
+
 def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "earliest", min_partitions: int | None = None,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -48,7 +59,6 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
     decoding is not limited to one core per topic partition;
     ``max_offsets_per_trigger`` bounds the size of a micro-batch.
     """
-    from pyspark.sql import functions as F
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
@@ -57,13 +67,7 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("minPartitions", min_partitions)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = reader.load()
-    return raw.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").alias("topic_partition"),
-        F.col("key").cast("string").cast("bigint").alias("msg_key"),
-        F.col("timestamp").alias("published_at"),
-        F.col("value").cast("string").alias("payload"))
+    return kafka_messages(reader.load())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
