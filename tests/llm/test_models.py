@@ -90,6 +90,15 @@ def test_leaks_with_other_numbers_and_names(spark, odd_documents, no_documents):
     assert decontamination.find_leaks(docs, benchmark.where("item_id > 1")).count() == 0
 
 
+def test_leaks_with_equal_or_longer_replacements(spark):
+    item = "Every week the shop sends 3 baskets of fruit over 40 km to Lyon where the cook needs 5 baskets for the guests"
+    changed = [item.replace("3 b", "4 b").replace("5 b", "4 b"), item.replace("Lyon", "New York"), item.replace("40 km", "40km"),
+               item.replace("3 b", "4 b").replace("Lyon", "San Juan Capistrano").replace("40 km", "12miles")]
+    docs = spark.createDataFrame([(i, f"We read: {t}.") for i, t in enumerate(changed)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.agreement, r.exact) for r in found} == {(i, 2, 1.0, i == 2) for i in range(4)}
+
+
 def test_preferences_share_one_prompt(spark):
     # made-up chat turns
     turns = lambda *t: [("user" if i % 2 == 0 else "assistant", x) for i, x in enumerate(t)]

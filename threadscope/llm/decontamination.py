@@ -1,10 +1,11 @@
 """Finding documents that contain benchmark items, also with other numbers, names or units.
 
-Numbers, names and units become typed placeholders, so a question and its re-parameterised copy
-have the same template. Windows of template words are hashed and joined: all of an item's with every
-fourth of a document's, so that a copied passage shares one wherever it begins. There the item's
-template is laid over the document, and the values behind the placeholders are compared: each
-must have been replaced by the same value throughout. Only DataFrame functions are used.
+Names of any number of words, and numbers with their units, become typed placeholders, so a
+question and its re-parameterised copy have the same template. Windows of template words are hashed
+and joined: all of an item's with every fourth of a document's, so that a copied passage shares one
+wherever it begins. There the item's template is laid over the document, and the values behind the
+placeholders are compared: each must have been replaced by the same value throughout. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -27,22 +28,36 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\t-\r\x{A0}][\s\x{A0}]*| [\s\x{A0}]+", " "))
 
 
-def template(words: Column) -> Column:
-    """Words in lower case without punctuation; numbers, names and units become #, @ and ~.
+def _joined(words: Column) -> Column:
+    """The words of a name, and a number and its units, held together by no-break spaces."""
+    unit = rf"(?:{'|'.join(UNITS)})(?![^ .,;:?!)])"
+    numbers = F.regexp_replace(words, rf"([0-9][^ ]*|\G(?<= ){unit}) (?={unit})", "$1\u00a0")
+    return F.regexp_replace(numbers, r"(?<![\p{L}\p{N}'’-])(\p{Lu}(?:\p{Ll}[\p{L}'’-]*)?) (?=\p{Lu}\p{Ll})", "$1\u00a0")
 
-    What follows a digit belongs to the number. A name is a capitalised word that does not begin a sentence.
+
+def template(joined: Column) -> Column:
+    """Words in lower case without punctuation; names become @, numbers with their units #.
+
+    What follows a digit belongs to the number. A name is a capitalised word that does not begin a
+    sentence, or several capitalised words in a row.
     """
-    units = "|".join(UNITS)
-    named = F.regexp_replace(words, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'’-]*", "@")
-    numbered = F.regexp_replace(named, r"[0-9][^ ]*", "#")
-    united = F.regexp_replace(numbered, rf"(?<=# )(?:{units})(?![^ .,;:?!)])", "~")
-    return F.lower(F.regexp_replace(united, r"[^\p{L}@#~ ]+", ""))
+    named = F.regexp_replace(joined, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'’\x{A0}-]*|(?<![\p{L}\p{N}'’-])\p{Lu}[\p{L}'’-]*\x{A0}[\p{L}'’\x{A0}-]*", "@")
+    return F.lower(F.regexp_replace(F.regexp_replace(named, r"[0-9][^ ]*", "#"), r"[^\p{L}@# ]+", ""))
+
+
+def _hash(size: int | str, share: int) -> str:
+    """Hash of the `size` template words from i on, null if not over 1/share of them are plain words."""
+    part = f"slice(words, i + 1, {size})"
+    return f"if({_plain(size)} * {share} > {size}, xxhash64({part}), null)"
+
+
+def _plain(size: int | str) -> str:
+    return f"size(filter(slice(words, i + 1, {size}), w -> w not in ('#', '@', '')))"
 
 
-def _windows(size: int, step: int) -> Column:
-    """Structs (hash, at) of `size` words in a row at every `step`-th word; null for fewer words."""
-    return F.expr(f"""if(size(words) < {size}, null, transform(sequence(0, size(words) - {size}, {step}),
-        i -> struct(xxhash64(slice(words, i + 1, {size})) as hash, int(i) as at)))""")
+def _windows(size: int, step: int) -> str:
+    """Structs (hash, at) of `size` words at every `step`-th word."""
+    return f"""if(size(words) < {size}, array(), transform(sequence(0, size(words) - {size}, {step}), i -> struct({_hash(size, 2)} as hash, int(i) as at)))"""
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 4, agreement: float = 0.6) -> DataFrame:
@@ -50,42 +65,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int
 
     `docs` has doc_id and text, `benchmark` item_id and text. An item is found where a window of
     it lies in the document, at least the share `agreement` of its template words are there in
-    place and its placeholders stand for consistent values. start is the word of the document at
-    which the item begins, words its length, and exact tells whether all placeholder values are
-    the item's own. Items of under window + step - 1 words must occur as a whole. Null and empty
-    texts match nothing; repeated rows give one result.
+    place and each value behind its placeholders has one value there. start is the word of the
+    document at which the item begins, words its length, and exact tells whether all placeholder
+    values are the item's own. Items of under window + step template words are also looked for as
+    a whole. Null and empty texts match nothing; repeated rows give one result.
     """
-    items = benchmark.where(F.trim("text") != "").select("item_id", _words(F.col("text")).alias("raw")).distinct().select(
-        "item_id", F.split("raw", " ").alias("raw"), F.split(template(F.col("raw")), " ").alias("words"))
-    long = F.size("words") >= window + step - 1
-    short = [r[0] for r in items.where(~long).select(F.size("words")).distinct().collect()]
-    literal = "size(filter(slice(words, at + 1, length), w -> w not in ('#', '@', '~', ''))) * 2 > length"
-    asked = items.withColumn("length", F.when(long, window).otherwise(F.size("words"))).select(
-        "item_id", "words", "length", F.explode(F.expr("sequence(0, size(words) - length)")).alias("at")).where(literal).select(
-        "item_id", F.when(F.size("words") >= window + step - 1, 0).otherwise(F.col("length")).alias("short"), F.col("at").alias("item_at"),
-        F.expr("xxhash64(slice(words, at + 1, length))").alias("hash"))
+    longer = window + step
+    parts = lambda text: [F.split(_joined(_words(text)), " ").alias("raw"), F.split(template(_joined(_words(text))), " ").alias("words")]
+    items = benchmark.where(F.trim("text") != "").select("item_id", *parts(F.col("text"))).distinct()
+    short = [r[0] for r in items.where(F.size("words") < longer).select(F.size("words")).distinct().collect()]
+    whole = f"if(size(words) < {longer}, transform(array(0), i -> struct({_hash('size(words)', 2)} as hash, int(i) as at)), array())"
+    asked = items.select("item_id", F.explode(F.expr(f"concat({_windows(window, 1)}, {whole})")).alias("w")).select(
+        "item_id", F.col("w.at").alias("item_at"), "w.hash")
     few = asked.count() <= BROADCAST_WINDOWS
     texts = docs.where(F.col("text").isNotNull()).select(*row_key(), "doc_id", "text")
-    split = texts.select("k1", "k2", F.split(template(_words(F.col("text"))), " ").alias("words"))
-    hits = None
-    for size in [0, *short]:
-        own = asked.where(F.col("short") == size).drop("short")
-        places = split.select("k1", "k2", F.explode(_windows(size or window, 1 if size else step)).alias("w")).select("k1", "k2", "w.hash", "w.at")
-        more = places.join(F.broadcast(own) if few else own, "hash").select("k1", "k2", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-        hits = more if hits is None else hits.unionByName(more)
-    raw = _words(F.col("text"))
-    laid = hits.distinct().join(texts.select("k1", "k2", "doc_id", "text").dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
-        "doc_id", "item_id", "start", F.split(raw, " ").alias("given"), F.split(template(raw), " ").alias("there")).join(items, "item_id")
-    pairs = F.expr("""transform(words, (w, i) -> if(start + i between 0 and size(there) - 1 and there[int(start + i)] = w,
-        struct(w as kind, regexp_replace(raw[i], '[.,;:?!]+$', '') as asked, regexp_replace(given[int(start + i)], '[.,;:?!]+$', '') as given), null))""")
-    laid = laid.select("doc_id", "item_id", "start", "words", F.filter(pairs, lambda x: x.isNotNull()).alias("pairs")).withColumn(
-        "slots", F.array_distinct(F.filter("pairs", lambda x: x.kind.isin("#", "@", "~"))))
-    values = lambda field: F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.kind, s[field]))))
-    consistent = (values("asked") == F.size("slots")) & (values("given") == F.size("slots"))
-    share = F.size("pairs") / F.size("words")
+    wholes = [f"if(size(words) < {n}, array(), transform(sequence(0, size(words) - {n}), i -> struct({_hash(n, 2)} as hash, int(i) as at)))" for n in short]
+    places = texts.select("k1", "k2", *parts(F.col("text"))).select(
+        "k1", "k2", F.explode(F.expr(f"concat({', '.join([_windows(window, step), *wholes])})")).alias("w")).select("k1", "k2", "w.hash", "w.at")
+    hits = places.join(F.broadcast(asked) if few else asked, "hash").select("k1", "k2", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
+    laid = hits.distinct().join(texts.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
+        "doc_id", "item_id", "start", *(c.alias(name) for c, name in zip(parts(F.col("text")), ("given", "there")))).join(items, "item_id")
+    pairs = F.expr("""filter(transform(words, (w, i) -> if(start + i between 0 and size(there) - 1 and there[int(start + i)] = w,
+        struct(w as kind, raw[i] as asked, given[int(start + i)] as given), null)), x -> x is not null)""")
+    unit = rf"(?<=[0-9])\x{{A0}}?({'|'.join(UNITS)})(?!\p{{L}}).*"
+    bare = lambda value: F.regexp_replace(value, r"[.,;:?!\x{A0}]+$|\x{A0}", "")
+    number = lambda value: bare(F.regexp_replace(value, unit, ""))
+    both = lambda kind, of, x: F.struct(F.lit(kind).alias("kind"), of(x.asked).alias("asked"), of(x.given).alias("given"))
+    slots = F.flatten(F.transform("filled", lambda x: F.when(x.kind == "@", F.array(both("@", bare, x))).otherwise(
+        F.array(both("#", number, x), both("~", lambda value: F.regexp_extract(value, unit, 1), x)))))
+    long = lambda words: F.size(F.split(F.array_join(words, " "), r"[ \x{A0}]"))
+    laid = laid.select("doc_id", "item_id", F.when(F.col("start") > 0, long(F.expr("slice(given, 1, int(start))"))).otherwise(F.col("start")).alias("start"),
+                       long(F.col("raw")).alias("length"), F.size("words").alias("n"), pairs.alias("pairs")).withColumn(
+        "filled", F.filter("pairs", lambda x: x.kind.isin("#", "@"))).withColumn(
+        "slots", F.array_distinct(F.filter(slots, lambda s: (s.asked != "") & (s.given != ""))))
+    consistent = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.kind, s.asked)))) == F.size("slots")
+    share = F.size("pairs") / F.col("n")
     return laid.where(consistent & (share >= agreement)).select(
-        "doc_id", "item_id", F.col("start").cast("int").alias("start"), F.size("words").alias("words"), share.alias("agreement"),
-        F.forall("slots", lambda s: s.asked == s.given).alias("exact")).distinct()
+        "doc_id", "item_id", F.col("start").cast("int").alias("start"), F.col("length").alias("words"), share.alias("agreement"),
+        F.forall("filled", lambda x: bare(x.asked) == bare(x.given)).alias("exact")).distinct()
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
