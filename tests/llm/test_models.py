@@ -90,6 +90,17 @@ def test_leaks_with_other_numbers_and_names(spark, odd_documents, no_documents):
     assert decontamination.find_leaks(docs, benchmark.where("item_id > 1")).count() == 0
 
 
+def test_leaks_of_items_full_of_numbers(spark):
+    items = ["Solve 3 x + 5 = 20 and 2 y - 4 = 10 for x and y .", "Convert 5 km 300 m and 20 cm to metres, then add 12 m 40 cm.",
+             "3 + 5 * 7 - 2 / 4 + 18 * 6 - 11 = ?", "What is 12 + 30 ?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [(10 * i + n, "so " * n + f"it says: {item} and no more") for i, item in enumerate(items) for n in range(4)]
+    docs += [(100, f"it says: {items[0].replace('20', '35').replace('4', '9')} and no more"), (101, "1 + 2 * 3 - 4 / 5 + 6 * 7 - 8 = 9 " * 5)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(10 * i + n, i, True) for i in range(4) for n in range(4)} | {(100, 0, False)}
+    assert {(r.start, r.words) for r in found if r.doc_id == 13} == {(5, 16)}
+
+
 def test_leaks_with_equal_or_longer_replacements(spark):
     item = "Every week the shop sends 3 baskets of fruit over 40 km to Lyon where the cook needs 5 baskets for the guests"
     changed = [item.replace("3 b", "4 b").replace("5 b", "4 b"), item.replace("Lyon", "New York"), item.replace("40 km", "40km"),

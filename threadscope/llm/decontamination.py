@@ -3,7 +3,9 @@
 Names of any number of words, and numbers with their units, become typed placeholders, so a
 question and its re-parameterised copy have the same template. Windows of template words are hashed
 and joined: all of an item's with every fourth of a document's, so that a copied passage shares one
-wherever it begins. There the item's template is laid over the document, and the values behind the
+wherever it begins. Where placeholders and signs prevail, a short template says little: there the
+words themselves are hashed, which finds exact copies, and a longer template, which finds changed
+ones. At a shared window the item's template is laid over the document, and the values behind the
 placeholders are compared: each must have been replaced by the same value throughout. Only
 DataFrame functions are used.
 """
@@ -46,18 +48,22 @@ def template(joined: Column) -> Column:
 
 
 def _hash(size: int | str, share: int) -> str:
-    """Hash of the `size` template words from i on, null if not over 1/share of them are plain words."""
+    """Hash of the `size` template words from i on or, if not over 1/share of them are plain words, of the text's own words."""
     part = f"slice(words, i + 1, {size})"
-    return f"if({_plain(size)} * {share} > {size}, xxhash64({part}), null)"
+    return f"if({_plain(size)} * {share} > {size}, xxhash64({part}), xxhash64('as written', slice(raw, i + 1, {size})))"
 
 
 def _plain(size: int | str) -> str:
     return f"size(filter(slice(words, i + 1, {size}), w -> w not in ('#', '@', '')))"
 
 
-def _windows(size: int, step: int) -> str:
-    """Structs (hash, at) of `size` words at every `step`-th word."""
-    return f"""if(size(words) < {size}, array(), transform(sequence(0, size(words) - {size}, {step}), i -> struct({_hash(size, 2)} as hash, int(i) as at)))"""
+def _windows(size: int, longer: int, step: int) -> str:
+    """Structs (hash, at): `size` words at every `step`-th word, and `longer` ones wherever few of the first `size` are plain words."""
+    return f"""concat(
+        if(size(words) < {size}, array(), transform(sequence(0, size(words) - {size}, {step}), i -> struct({_hash(size, 2)} as hash, int(i) as at))),
+        if(size(words) < {longer}, array(), transform(
+            filter(sequence(0, size(words) - {longer}), i -> {_plain(size)} * 2 <= {size} and {_plain(longer)} * 5 > {longer}),
+            i -> struct(xxhash64(slice(words, i + 1, {longer})) as hash, int(i) as at))))"""
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 4, agreement: float = 0.6) -> DataFrame:
@@ -68,20 +74,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int
     place and each value behind its placeholders has one value there. start is the word of the
     document at which the item begins, words its length, and exact tells whether all placeholder
     values are the item's own. Items of under window + step template words are also looked for as
-    a whole. Null and empty texts match nothing; repeated rows give one result.
+    a whole. Items with hardly a plain word are found only with their own numbers and names, as
+    any others would fit them. Null and empty texts match nothing; repeated rows give one result.
     """
     longer = window + step
     parts = lambda text: [F.split(_joined(_words(text)), " ").alias("raw"), F.split(template(_joined(_words(text))), " ").alias("words")]
     items = benchmark.where(F.trim("text") != "").select("item_id", *parts(F.col("text"))).distinct()
     short = [r[0] for r in items.where(F.size("words") < longer).select(F.size("words")).distinct().collect()]
-    whole = f"if(size(words) < {longer}, transform(array(0), i -> struct({_hash('size(words)', 2)} as hash, int(i) as at)), array())"
-    asked = items.select("item_id", F.explode(F.expr(f"concat({_windows(window, 1)}, {whole})")).alias("w")).select(
+    whole = f"if(size(words) < {longer}, transform(array(0), i -> struct({_hash('size(words)', 5)} as hash, int(i) as at)), array())"
+    asked = items.select("item_id", F.explode(F.expr(f"concat({_windows(window, longer, 1)}, {whole})")).alias("w")).select(
         "item_id", F.col("w.at").alias("item_at"), "w.hash")
     few = asked.count() <= BROADCAST_WINDOWS
     texts = docs.where(F.col("text").isNotNull()).select(*row_key(), "doc_id", "text")
-    wholes = [f"if(size(words) < {n}, array(), transform(sequence(0, size(words) - {n}), i -> struct({_hash(n, 2)} as hash, int(i) as at)))" for n in short]
+    wholes = [f"if(size(words) < {n}, array(), transform(sequence(0, size(words) - {n}), i -> struct({_hash(n, 5)} as hash, int(i) as at)))" for n in short]
     places = texts.select("k1", "k2", *parts(F.col("text"))).select(
-        "k1", "k2", F.explode(F.expr(f"concat({', '.join([_windows(window, step), *wholes])})")).alias("w")).select("k1", "k2", "w.hash", "w.at")
+        "k1", "k2", F.explode(F.expr(f"concat({', '.join([_windows(window, longer, step), *wholes])})")).alias("w")).select("k1", "k2", "w.hash", "w.at")
     hits = places.join(F.broadcast(asked) if few else asked, "hash").select("k1", "k2", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
     laid = hits.distinct().join(texts.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
         "doc_id", "item_id", "start", *(c.alias(name) for c, name in zip(parts(F.col("text")), ("given", "there")))).join(items, "item_id")
