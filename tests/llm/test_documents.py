@@ -89,3 +89,10 @@ def test_later_runs_of_lines_go(spark, odd_documents, no_documents):
                    6: ("z", 4, 3), 7: ("", 1, 0)}
     assert line_dedup.dedup_lines(odd_documents).count() == 5
     assert line_dedup.dedup_lines(no_documents).count() == 0
+
+
+def test_later_copies_of_a_long_line_go(spark):
+    long, other = (" ".join(f"{w}{i}" for i in range(50)) for w in "ab")
+    rows = [(1, f"start\n{long}\nend"), (2, f"x\n{long}\ny\n{other}"), (3, long), (4, other), (5, long.rsplit(" ", 1)[0]), (6, long.rsplit(" ", 1)[0])]
+    got = {r.doc_id: (r.text, r.n_deleted) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"x\ny\n{other}", 1), 3: ("", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (rows[5][1], 0)}
