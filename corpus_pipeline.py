@@ -10,7 +10,7 @@ from threadscope.llm.language import fit_language_model, identify
 from threadscope.llm.line_dedup import dedup_lines
 from threadscope.llm.packing import pack
 from threadscope.llm.similar_documents import similar_documents
-from threadscope.llm.tables import shared_folder, table
+from threadscope.llm.tables import row_key, shared_folder, table, written
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,15 +27,28 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of similar ones."""
-    others = similar_documents(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of every group of similar ones, once.
+
+    Rows are told apart by doc_id and text, so different texts may share a doc_id or have none.
+    """
+    key = ["_k1", "_k2"]
+    rows = docs.withColumns(dict(zip(key, row_key())))
+    groups = similar_documents(rows.select(F.col("_k2").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_k2")).agg(
+        F.min("component_id").alias("component"))
+    members = written(rows.groupBy(*key, F.col("doc_id").isNull().alias("unnamed")).agg(F.count("*").alias("n")).join(groups, "_k2"))
+    order = F.struct("unnamed", *key)
+    first = members.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
+    others = members.join(first, "component").where(order != F.col("first")).select(key)
+    repeated = members.where("n > 1").select(key)
+    left = rows.join(others, key, "left_anti")
+    return left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_key", row_key()[1])
+    leaks = find_leaks(rows.select(F.col("_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+import corpus_pipeline
 from threadscope.llm import line_dedup, packing, repeated_passages, similar_documents
 
 
@@ -96,3 +97,14 @@ def test_later_copies_of_a_long_line_go(spark):
     rows = [(1, f"start\n{long}\nend"), (2, f"x\n{long}\ny\n{other}"), (3, long), (4, other), (5, long.rsplit(" ", 1)[0]), (6, long.rsplit(" ", 1)[0])]
     got = {r.doc_id: (r.text, r.n_deleted) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (rows[0][1], 0), 2: (f"x\ny\n{other}", 1), 3: ("", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (rows[5][1], 0)}
+
+
+def test_one_row_of_each_group_stays(spark, scratch_dir):
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(40)) for w in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, a + " end"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (4, None)], key=str)
+    spark.createDataFrame([(1, c), (2, d)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, scratch_dir).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted([r for r in rows if r[1] not in (c, d)], key=str)
