@@ -77,6 +77,17 @@ def test_neighbours_reach_the_recall(spark):
     assert list(got[got.query_id == 800].sort_values("rank").vec_id) == [3, *range(700, 709)]
 
 
+def test_isolated_vectors_have_neighbours_too(spark):
+    points = np.random.default_rng(7).normal(size=(1200, 8))
+    points[::300] *= 1000
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+    got = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 300 == 0).toPandas()
+    for query in range(0, 1200, 300):
+        far = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        far[query] = np.inf
+        assert list(got[got.query_id == query].sort_values("rank").vec_id) == list(np.argsort(far)[:10])
+
+
 def test_leaks_with_other_numbers_and_names(spark, odd_documents, no_documents):
     item = "A train leaves the old town for Lyon at 40 km and then Lyon is left after 40 minutes of waiting there"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

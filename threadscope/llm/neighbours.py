@@ -2,8 +2,9 @@
 
 Each table maps a vector to a bucket by rounding its projections on random directions. A query
 also visits neighbouring buckets, in the order of the estimated chance that they hold a near
-vector, and the candidates of all tables are ranked by their exact distance. Equal vectors are
-hashed and compared once, however often they occur.
+vector, and the candidates of all tables are ranked by their exact distance. A query that meets too
+few others in its buckets is compared with all vectors. Equal vectors are hashed and compared once,
+however often they occur.
 """
 
 from __future__ import annotations
@@ -115,13 +116,19 @@ def _in_blocks(rows: DataFrame, per_block: int) -> DataFrame:
         "hashed", "bucket", F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors"))
 
 
+def _dealt(rows: DataFrame, size: int, per_block: int) -> DataFrame:
+    """Columns ids and vectors: all `size` rows (id, vector) in blocks of about `per_block`."""
+    return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(-(-size // per_block))).alias("block")).agg(
+        F.collect_list(F.struct("id", "vector")).alias("rows")).select(F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors"))
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, tables: int = 16, probes: int = 64,
                     recall: float = 0.93, sample: int = 4000, seed: int = 17) -> DataFrame:
     """The k nearest other rows by Euclidean distance of each row for which `queries` holds.
 
     `vectors` has vec_id and embedding, an array of floats or doubles. Returns query_id, rank
     (from 1), vec_id and score, the distance in double precision; ties go to the smaller vec_id.
-    Every row is indexed; width and number of hashes are fitted on about `sample` vectors.
+    A query has fewer than k rows only if there are fewer others. Every row is indexed; width and number of hashes are fitted on about `sample` vectors.
     Rows without vec_id, and vectors that are null, empty, zero, not finite or of another length
     than most, take no part. Rows that repeat both vec_id and embedding count once.
     """
@@ -195,8 +202,17 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, tables: in
                 yield pa.RecordBatch.from_pandas(best.groupby("query").head(k + 1), preserve_index=False)
 
     best = Window.partitionBy("query").orderBy("score", "id")
-    near = pairs.mapInArrow(rank, "query long, id long, score double").groupBy("query", "id").agg(F.min("score").alias("score")) \
-        .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    closest = lambda pairs: pairs.mapInArrow(rank, "query long, id long, score double").groupBy("query", "id").agg(
+        F.min("score").alias("score")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    near = closest(pairs).checkpoint()
+    full = near.join(classes.select("id", F.size("members").alias("held")), "id").groupBy("query").agg(F.sum("held").alias("held")).where(
+        F.col("held") > k).select(F.col("query").alias("id"))
+    short = wanted.join(full, "id", "left_anti").checkpoint()
+    n_short = short.count()
+    if n_short:
+        alone = _dealt(short, n_short, 64).select(F.col("ids").alias("q"), F.col("vectors").alias("qv"))
+        near = near.join(short.select(F.col("id").alias("query")), "query", "left_anti").unionByName(
+            closest(alone.crossJoin(_dealt(classes.select("id", "vector"), size, 256))))
     listed = near.join(classes.select("id", "members"), "id").select(
         "query", F.explode(F.transform("members", lambda m: F.struct(F.col("score"), m.alias("vec_id")))).alias("hit")).groupBy("query").agg(
         F.slice(F.sort_array(F.collect_list("hit")), 1, k + 1).alias("hits"))
