@@ -51,6 +51,7 @@ def test_small_blocks_and_flushes_change_nothing(spark, monkeypatch):
     docs = made_up(6)
     table = spark.createDataFrame(docs, "lang string, source string, text string")
     monkeypatch.setattr(source_audit, "CELLS", 10)
+    monkeypatch.setattr(source_audit, "PAIRS", 10)
     assert sorted(map(tuple, source_audit.source_divergence(table).collect())) == plain(docs, 3, 200)
 
 

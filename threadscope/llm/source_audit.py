@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from threadscope.llm.tables import table, written
 
 FLUSH = 1 << 20        # terms a task holds before it passes on their sums
-CELLS = 1 << 21        # terms times sources, or pairs of sources, that one task compares at once
+CELLS = 1 << 16        # terms times sources that one group compares
+PAIRS = 1 << 21        # pairs of sources that one group returns
 _TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -80,7 +81,7 @@ def _pair_sums(entries: DataFrame, groups: DataFrame) -> DataFrame:
     shape = groups.groupBy("lang").agg(F.count("*").alias("sources"), F.max("terms").alias("terms"))
     shape = written(shape.select(
         "lang", F.ceil(F.greatest(F.col("terms") * F.col("sources") / CELLS, F.lit(1))).alias("blocks"),
-        F.ceil(F.greatest(F.col("sources") * F.col("sources") / CELLS, F.lit(1))).alias("shares")))
+        F.ceil(F.greatest(F.col("sources") * F.col("sources") / PAIRS, F.lit(1))).alias("shares")))
     every = groups.join(shape, "lang").select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "number",
                                               F.lit("").alias("term"), _frequency("0", "total").alias("p"), "shares")
     seen = entries.join(shape, "lang").select("lang", F.expr("pmod(xxhash64(term), blocks)").alias("block"), "number", "term", "p", "shares")
