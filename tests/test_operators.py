@@ -65,6 +65,18 @@ def test_thread_roots_on_chains_loops_and_gaps(spark):
     assert got[15] == (1, 1)
 
 
+def test_copies_of_a_comment_share_the_parent_of_the_latest(spark):
+    # line_no, comment_id, in_reply_to
+    rows = [(1, 1, 0), (2, 2, 0), (3, 5, 1), (4, 5, 2), (5, 6, 2), (6, 6, 1), (7, 7, 5), (8, 8, 0), (9, 8, 1), (10, 9, 1), (11, 9, 0)]
+    typed = spark.createDataFrame([("f", *r, f"article-{r[0]}") for r in rows],
+                                  "file_name string, line_no long, comment_id long, in_reply_to long, article_id string")
+    roots = threads.resolve_roots(typed, ["file_name"])
+    got = {r.line_no: (r.root_id, r.hops) for r in roots.collect()}
+    assert got == {1: (1, 0), 2: (2, 0), 3: (2, 1), 4: (2, 1), 5: (1, 1), 6: (1, 1), 7: (2, 2), 8: (1, 1), 9: (1, 1), 10: (9, 0), 11: (9, 0)}
+    sizes = {r.root_id: (r.article_id, r.comments, r.max_hops) for r in threads.thread_sizes(roots, typed, ["file_name"]).collect()}
+    assert sizes == {1: ("article-1", 3, 1), 2: ("article-2", 3, 2), 9: ("article-11", 1, 0)}
+
+
 def test_scale_conf_bounds():
     from threadscope.session import scale_conf
     small = scale_conf(10 * 1024 ** 2, 8)

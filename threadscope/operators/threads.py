@@ -27,10 +27,11 @@ def resolve_roots(typed: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Output: the input rows' ``scope`` columns, ``line_no``, ``comment_id``,
     ``root_id`` and ``hops`` (NULL when a link is missing or the chain loops).
-    Rows sharing a comment id share the chain of that id.
+    A comment id has one parent: that of its row with the largest ``line_no``.
+    Rows sharing a comment id share its root and hop count.
     """
     scope = list(scope)
-    nodes = typed.groupBy(*scope, F.col("comment_id").alias("id")).agg(F.min("in_reply_to").alias("ptr"))
+    nodes = typed.groupBy(*scope, F.col("comment_id").alias("id")).agg(F.max_by("in_reply_to", "line_no").alias("ptr"))
     state = [*scope, "id", "ptr", "dist"]
     replies = nodes.where(F.coalesce(F.col("ptr") != 0, F.lit(True))).withColumn("dist", F.lit(1).cast("bigint"))
     pending = cut_lineage(replies.select(*state))
@@ -54,15 +55,9 @@ def resolve_roots(typed: DataFrame, scope: Sequence[str]) -> DataFrame:
     roots = settled[0]
     for done in settled[1:]:
         roots = roots.unionByName(done.where(F.col("root").isNotNull()))
-    roots = roots.select(*scope, F.col("id").alias("in_reply_to"), F.col("root").alias("root_id"), F.col("dist").alias("_hops"))
-    rows = typed.select(*scope, "line_no", "comment_id", "in_reply_to")
-    is_direct = F.coalesce(F.col("in_reply_to") == 0, F.lit(False))
-    starts = rows.where(is_direct).select(
-        *scope, "line_no", "comment_id", F.col("comment_id").alias("root_id"), F.lit(0).alias("hops"))
-    replies = rows.where(~is_direct).join(roots, [*scope, "in_reply_to"], "left").select(
-        *scope, "line_no", "comment_id", F.col("root_id").cast(typed.schema["comment_id"].dataType).alias("root_id"),
-        (F.col("_hops") + 1).cast("int").alias("hops"))
-    return starts.unionByName(replies)
+    roots = roots.select(*scope, F.col("id").alias("comment_id"), F.col("root").alias("root_id"), F.col("dist").cast("int").alias("hops"))
+    return typed.select(*scope, "line_no", "comment_id").join(roots, [*scope, "comment_id"], "left").select(
+        *scope, "line_no", "comment_id", F.col("root_id").cast(typed.schema["comment_id"].dataType).alias("root_id"), "hops")
 
 
 def thread_sizes(roots: DataFrame, typed: DataFrame, scope: Sequence[str]) -> DataFrame:

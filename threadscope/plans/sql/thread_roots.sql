@@ -1,18 +1,13 @@
 WITH RECURSIVE nodes AS (
-  SELECT file_name, comment_id AS id, min(in_reply_to) AS parent FROM typed GROUP BY ALL
+  SELECT file_name, comment_id AS id, arg_max(in_reply_to, line_no) AS parent FROM typed GROUP BY ALL
 ), walk AS (
-  SELECT t.file_name, t.line_no, t.comment_id, t.in_reply_to AS cur, 0 AS hops,
-         [t.comment_id] AS seen, t.in_reply_to = 0 AS done
-  FROM typed t
+  SELECT file_name, id, parent AS cur, 0 AS hops, [id] AS seen FROM nodes
   UNION ALL
-  SELECT w.file_name, w.line_no, w.comment_id, n.parent, w.hops + 1,
-         list_append(w.seen, n.id), n.parent = 0
+  SELECT w.file_name, w.id, n.parent, w.hops + 1, list_append(w.seen, n.id)
   FROM walk w JOIN nodes n ON n.file_name = w.file_name AND n.id = w.cur
-  WHERE NOT w.done AND NOT list_contains(w.seen, n.id)
+  WHERE w.cur <> 0 AND NOT list_contains(w.seen, n.id)
+), resolved AS (
+  SELECT file_name, id, seen[-1] AS root_id, CAST(hops AS INTEGER) AS hops FROM walk WHERE cur = 0
 )
-SELECT t.file_name, t.line_no, t.comment_id,
-       CASE WHEN t.in_reply_to = 0 THEN t.comment_id ELSE r.root_id END AS root_id,
-       CAST(CASE WHEN t.in_reply_to = 0 THEN 0 ELSE r.hops END AS INTEGER) AS hops
-FROM typed t LEFT JOIN (
-  SELECT file_name, line_no, seen[-1] AS root_id, hops FROM walk WHERE done AND hops > 0
-) r ON r.file_name = t.file_name AND r.line_no = t.line_no
+SELECT t.file_name, t.line_no, t.comment_id, r.root_id, r.hops
+FROM typed t LEFT JOIN resolved r ON r.file_name = t.file_name AND r.id = t.comment_id
