@@ -114,6 +114,11 @@ def classify(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reject_reason("payload", F.col("_v")))
 
 
+def text_field(name: str) -> Column:
+    """A text field of a message classified by :func:`classify`; NULL if it is missing."""
+    return _value(F.col("_v"), name, "string")
+
+
 def _keep_if(classified: DataFrame, condition: Column, row: Column) -> DataFrame:
     """Rows of ``row`` (a struct) for messages meeting ``condition``.
 

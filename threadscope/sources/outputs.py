@@ -83,3 +83,26 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parq
     if not fs.rename(source, _fs(spark, folder)[0]):
         raise OSError(f"{attempt} could not be renamed to {folder}")
     return True
+
+
+def put_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file as a whole; returns False if it exists already.
+
+    The text is written beside ``path`` under a hidden name and renamed, which
+    is atomic for a single file, so a reader sees all of it or nothing.
+    """
+    if exists(spark, path):
+        return False
+    parent, name = path.rsplit("/", 1)
+    attempt, fs = _fs(spark, f"{parent}/_{name}-{uuid.uuid4().hex}")
+    stream = fs.create(attempt)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if not fs.rename(attempt, _fs(spark, path)[0]):
+        raise OSError(f"{attempt} could not be renamed to {path}")
+    return True
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    return spark.read.text(path, wholetext=True).first()[0] if exists(spark, path) else None

@@ -1,7 +1,8 @@
 """Loading the raw tables from a data folder.
 
 A data folder holds one Parquet table per name: ``comment_archive`` (raw CSV
-records), ``comment_feed`` (raw topic messages) and ``articles`` (the
+records), ``comment_feed`` (raw topic messages), ``topic_dump`` (the same from a
+topic with several partitions) and ``articles`` (the
 catalogue). Paths are always passed in by the caller.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE = "comment_archive"
 FEED = "comment_feed"
+TOPIC_DUMP = "topic_dump"
 ARTICLES = "articles"
 
 

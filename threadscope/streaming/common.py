@@ -40,6 +40,28 @@ def file_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def write_segments(messages: DataFrame, path: str, segments: int = 6) -> None:
+    """Write a topic dump as message files for :func:`file_feed`, oldest offsets first.
+
+    Every partition's offsets are cut into ``segments`` ranges. The files of a
+    range are written after those of earlier ranges, and each holds all of
+    a partition's messages in the range. A file stream takes the oldest files
+    first, so it reads every partition in offset order however few files it
+    takes per trigger. More segments make smaller batches.
+    """
+    spark = messages.sparkSession
+    spans = messages.groupBy("topic_partition").agg(F.min("msg_offset").alias("_low"), F.max("msg_offset").alias("_high"))
+    segment = F.floor((F.col("msg_offset") - F.col("_low")) * segments / (F.col("_high") - F.col("_low") + 1))
+    staged = f"{path}-by-range"
+    (messages.join(spans, "topic_partition")
+     .select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA], segment.cast("int").alias("segment"))
+     .repartition("segment", "topic_partition").write.partitionBy("segment").parquet(staged))
+    for n in range(segments):
+        part = spark.read.schema(FEED_SCHEMA).option("basePath", staged)
+        if path_exists(spark, f"{staged}/segment={n}"):
+            part.parquet(f"{staged}/segment={n}").repartition("topic_partition").write.mode("append").parquet(path)
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Raw messages from records in the layout of Spark's Kafka source; keys that are no number give NULL."""
     return records.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadscope.session import scratch_path
 from threadscope.sources import feed, tables
-from threadscope.streaming import activity, articles, common, influence, ingest, lateness
+from threadscope.streaming import activity, articles, clean_copy, common, influence, ingest, lateness, report_lines
 
 
 def _with_state_partitions(job):
@@ -205,3 +205,34 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     q = lateness.start_late_audit(_decoded(spark, data_dir), f"{run}/audit", f"{run}/checkpoint")
     common.run_available([q])
     return lateness.read_late(spark, f"{run}/audit")
+
+
+def _topic(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The dump of the partitioned topic as a stream that takes a range of offsets per batch."""
+    common.write_segments(tables.load(spark, data_dir, tables.TOPIC_DUMP), f"{run}/topic")
+    return common.file_feed(spark, f"{run}/topic", max_files_per_trigger=1)
+
+
+@_with_state_partitions
+def topic_clean_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic keyed by article, without undecodable and redelivered messages."""
+    run = scratch_path(spark, "topic-clean-copy")
+    common.run_available([clean_copy.start_clean_copy(_topic(spark, data_dir, run), f"{run}/copy", f"{run}/dead-letters",
+                                                      f"{run}/checkpoint")])
+    return common.read_batches(spark, f"{run}/copy", clean_copy.COPY_SCHEMA)
+
+
+@_with_state_partitions
+def live_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A text line for every closed window of the article, activity and user reports."""
+    run = scratch_path(spark, "live-report-lines")
+    topic = _topic(spark, data_dir, run)
+    common.run_available(ingest.start_ingest(lambda: topic, f"{run}/typed", None, f"{run}/checkpoints/ingest", in_order=True))
+    typed = spark.read.parquet(f"{run}/typed")
+    partitions = [r[0] for r in typed.select("topic_partition").distinct().collect()]
+    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/typed")
+    jobs = [(report_lines.article_report(), stream), (report_lines.slot_report(), stream),
+            (report_lines.user_report(), influence.contribution_rows(stream))]
+    common.run_available([report_lines.start_report_lines(rows, report, f"{run}/{report.name}", f"{run}/checkpoints/{report.name}", partitions)
+                          for report, rows in jobs])
+    return report_lines.read_lines(spark, *[f"{run}/{report.name}" for report, _ in jobs])
