@@ -109,14 +109,28 @@ def accepted(raw: DataFrame) -> DataFrame:
     return raw.where(reject_reason().isNull()).select(*typed_projection())
 
 
+def raw_line() -> Column:
+    """The fields of a raw record joined by commas."""
+    return F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in RAW_FIELDS])
+
+
 def rejects(raw: DataFrame) -> DataFrame:
     """Quarantined records with the reason and the record re-joined as text."""
-    raw_line = F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in RAW_FIELDS])
     return (raw.select("file_name", F.col("line_no").cast("bigint").alias("line_no"),
-                       reject_reason().alias("reason"), raw_line.alias("raw_line"))
+                       reject_reason().alias("reason"), raw_line().alias("raw_line"))
             .where(F.col("reason").isNotNull()))
 
 
+def csv_options(header: bool = True, multi_line: bool = True) -> dict[str, object]:
+    """Reader options for archive CSV files, in batches and streams.
+
+    An empty field is an empty text; only a record that ends early has NULLs.
+    """
+    return {"header": header, "multiLine": multi_line, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+            "nullValue": "\u0000<null>\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False, "enforceSchema": True}
+
+
 def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool = True,
                    header: bool = True) -> DataFrame:
     """Read archive CSV files into the raw layout with ``file_name`` and ``line_no``.
@@ -130,14 +144,7 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
     sum over the split counts gives each split's first number, and records are
     numbered within their split.
     """
-    reader = (spark.read.schema(RAW_SCHEMA)
-              .option("header", header).option("quote", '"').option("escape", '"')
-              .option("mode", "PERMISSIVE").option("multiLine", multi_line)
-              # an empty field is an empty text; only a record that ends early has NULLs
-              .option("nullValue", "\u0000<null>\u0000").option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("enforceSchema", True))
-    df = reader.csv(paths)
+    df = spark.read.schema(RAW_SCHEMA).options(**csv_options(header, multi_line)).csv(paths)
     rid = F.monotonically_increasing_id()
     rows = df.select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -159,6 +166,16 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], multi_line: bool
         *RAW_FIELDS)
 
 
+def csv_line() -> Column:
+    """A raw record as CSV text, every field quoted."""
+    quoted = []
+    for i, f in enumerate(RAW_FIELDS):
+        text = F.concat(F.lit('"'), F.replace(F.col(f), F.lit('"'), F.lit('""')), F.lit('"'))
+        later = [F.col(g).isNotNull() for g in RAW_FIELDS[i + 1:]]
+        quoted.append(F.coalesce(text, F.when(reduce(or_, later, F.lit(False)), F.lit('""'))))
+    return F.concat_ws(",", *quoted)
+
+
 def write_csv_files(raw: DataFrame, path: str) -> None:
     """Write raw records as CSV without a header into a new folder of part files.
 
@@ -166,12 +183,7 @@ def write_csv_files(raw: DataFrame, path: str) -> None:
     not written, so reading it back gives NULLs there and not empty texts. A field missing
     before a later one is written as an empty text, as CSV cannot leave it out.
     """
-    quoted = []
-    for i, f in enumerate(RAW_FIELDS):
-        text = F.concat(F.lit('"'), F.replace(F.col(f), F.lit('"'), F.lit('""')), F.lit('"'))
-        later = [F.col(g).isNotNull() for g in RAW_FIELDS[i + 1:]]
-        quoted.append(F.coalesce(text, F.when(reduce(or_, later, F.lit(False)), F.lit('""'))))
-    raw.select(F.concat_ws(",", *quoted).alias("value")).write.mode("errorifexists").text(path)
+    raw.select(csv_line().alias("value")).write.mode("errorifexists").text(path)
 
 
 class ArchiveRejected(ValueError):
