@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadscope.session import scratch_path
 from threadscope.sources import feed, tables
-from threadscope.streaming import activity, articles, clean_copy, common, influence, ingest, lateness, report_lines
+from threadscope.streaming import activity, articles, clean_copy, common, influence, ingest, lateness, newcomers, report_lines
 
 
 def _with_state_partitions(job):
@@ -236,3 +236,17 @@ def live_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     common.run_available([report_lines.start_report_lines(rows, report, f"{run}/{report.name}", f"{run}/checkpoints/{report.name}", partitions)
                           for report, rows in jobs])
     return report_lines.read_lines(spark, *[f"{run}/{report.name}" for report, _ in jobs])
+
+
+@_with_state_partitions
+def newcomer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per user at the first direct comment, over all topic partitions."""
+    run = scratch_path(spark, "newcomer-alerts")
+    dump = tables.load(spark, data_dir, tables.TOPIC_DUMP)
+    query = newcomers.start_newcomer_alerts(_topic(spark, data_dir, run), f"{run}/out", f"{run}/checkpoint",
+                                            [r[0] for r in dump.select("topic_partition").distinct().collect()])
+    common.run_available([query])
+    end = dump.agg(F.unix_micros(F.max("published_at"))).first()[0]
+    if end is not None:
+        newcomers.caught_up(spark, f"{run}/out", query.lastProgress["batchId"], end + 1)
+    return newcomers.read_alerts(spark, f"{run}/out")
