@@ -58,8 +58,8 @@ class WordEncoder:
             self.words.update(zip(words, self._encode(words)))
             return
         joined = " ".join(words)
-        if "Σ" in joined or not is_normalized("NFC", joined):
-            whole = [word for word in words if "Σ" in word or not is_normalized("NFC", word)]
+        if "Σ" in joined or "İ" in joined or not is_normalized("NFC", joined):
+            whole = [word for word in words if "Σ" in word or "İ" in word or not is_normalized("NFC", word)]
             self.words.update(zip(whole, self._encode(whole)))
             words = list(set(words).difference(whole))
             joined = " ".join(words)

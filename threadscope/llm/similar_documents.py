@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from threadscope.llm.components import components
 from threadscope.llm.tables import table, written
 
-CELLS = 1 << 16
+#: Bits of the hash cells in which shingles are counted, and cells in one row of counts.
+CELL_BITS, CELLS_PER_ROW = 20, 4096
 #: Parts of the hash range in which a set's shingles are counted, to rule out unlike pairs early.
 PARTS = 128
 #: Ids up to which a list of documents is sent to every task; longer ones are joined by a shuffle.
@@ -86,21 +87,44 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return count >= need
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 def _common_cells(docs: DataFrame, words: int) -> np.ndarray:
-    """How common the shingles of each of CELLS hash cells are, as a power of two."""
+    """How common the shingles of each hash cell are, as a power of two.
+
+    A task sends its counts as one row for every CELLS_PER_ROW cells, and the rows are added up
+    as they come in.
+    """
+    schema = "cells long, counts binary"
+
+    def row(cells: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([cells]), pa.array([counts.tobytes()], pa.binary())], ["cells", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, total = Shingles(words), np.zeros(CELLS, np.int64)
+        shingles, total = Shingles(words), np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 found = np.concatenate([shingles.of(text.as_py()) for text in batch.column(0)[at:at + 256]])
-                total += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS)), pa.array(total)], ["cell", "n"])
+                cells, n = np.unique(_cells(found), return_counts=True)
+                total[cells] += n
+        for i, counts in enumerate(total.reshape(-1, CELLS_PER_ROW)):
+            if counts.any():
+                yield row(i, counts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for cells, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[cells] = totals.get(cells, 0) + np.frombuffer(counts.as_py(), np.int64)
+        for cells, counts in totals.items():
+            yield row(cells, counts)
 
-    rows = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(CELLS)
-    total[rows.cell] = rows.n
-    return np.log2(total / max(total.mean(), 1) + 1).round().astype(np.int64)
+    total = np.zeros(((1 << CELL_BITS) // CELLS_PER_ROW, CELLS_PER_ROW))
+    for r in docs.select("text").mapInArrow(count, schema).repartition("cells").mapInArrow(add_up, schema).collect():
+        total[r.cells] = np.frombuffer(r.counts, np.int64)
+    return np.log2(total.ravel() / max(total.mean(), 1) + 1).round().astype(np.uint8)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,12 +163,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 sizes, rare = [], []
                 for text in part.column(1):
                     found = shingles.of(text.as_py())
-                    order = np.lexsort((found, common[(found >> np.uint64(48)).astype(np.int64)]))
+                    order = np.lexsort((found, common[_cells(found)]))
                     sizes.append(len(found))
                     rare.append(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
                 counts = [len(r) for r in rare]
+                places = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), counts)), pa.array(np.repeat(sizes, counts), pa.int64()),
-                                                  pa.array(np.concatenate(rare).view(np.int64))], ["id", "n", "shingle"])
+                                                  pa.array(np.concatenate(rare).view(np.int64)), pa.array(places)], ["id", "n", "shingle", "place"])
 
     described = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, parts array<int>"))
     valid = described.where("n > 0 and doc_id is not null")
@@ -153,13 +178,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     few_copies = copies.count() <= BROADCAST_IDS
     postings = keyed.where("doc_id is not null and text is not null").join(
         F.broadcast(copies) if few_copies else copies, ["doc_id", "key"], "left_anti").select("doc_id", "text").mapInArrow(
-        rarest, "id long, n long, shingle long")
+        rarest, "id long, n long, shingle long, place int")
     # Rows that repeat a document come one after the other in a list; the first of them is kept.
     in_order = Window.partitionBy("shingle").orderBy("id")
     listed = postings.select("*", F.first(F.struct("id", "n")).over(in_order).alias("head"),
                              F.lag("id").over(in_order).alias("before"), F.lead("id").over(in_order).alias("after"))
     shared = written(listed.where("before < id or (before is null and after is not null)").select(
-        "shingle", "id", "n", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
+        "shingle", "id", "n", "place", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
 
     def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
         """Whether sets of sizes a and b that share so many of their rarest shingles can be similar.
@@ -213,14 +238,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     best = stars.where(can_reach(F.col("n"), F.col("first_n"), F.col("count"))).groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
     links = linked(best.select("a", F.col("id").alias("b")))
     groups = components(links)
-    grouped = shared.select("shingle", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = shared.select("shingle", "id", "n", "place").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     grouped = grouped.join(mixed, "shingle", "left_semi")
-    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("shingle", "id", "n", "component")))
-    similar_size = (F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent)
-    meet = (grouped.shingle == other.shingle_b) & (F.col("component") < F.col("component_b")) & similar_size
-    rest = grouped.join(other, meet).groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), "n", "n_b").count().where(
-        can_reach(F.col("n"), F.col("n_b"), F.col("count"))).select("a", "b")
+    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("shingle", "id", "n", "place", "component")))
+    # The rarest shingle that similar sets share has enough others after it in both.
+    need = F.ceil((F.col("n") + F.col("n_b")) * percent / (100 + percent))
+    in_reach = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= need
+    meet = (grouped.shingle == other.shingle_b) & (F.col("component") < F.col("component_b")) & in_reach
+    rest = grouped.join(other, meet).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
     groups = components(links.unionByName(linked(rest)))
     by_class = classes.select("mark", "id").join(groups, "id", "left").select("mark", F.coalesce("component", "id").alias("found"))
     return described.select("doc_id", "n", "mark").join(by_class, "mark", "left").select(

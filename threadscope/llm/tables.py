@@ -40,16 +40,24 @@ def row_key() -> list[Column]:
             F.xxhash64("doc_id", "text").alias("k2")]
 
 
+GRAIN = 1_000_000
+
+
+def share_of_draws(wanted: int, size: int) -> int:
+    """How many of GRAIN**2 equally likely draws choose about `wanted` of `size` rows."""
+    return min(wanted * GRAIN**2 // max(size, 1), GRAIN**2)
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
     """About per_class rows of each value of `label`, all rows of rarer values.
 
-    Rows are chosen by a hash of `key`, so a repeated run takes the same ones. Only the
-    class sizes reach the driver.
+    Rows are chosen by two hashes of `key`, the second of which refines the first for classes of
+    billions of rows, so a repeated run takes the same ones. Only the class sizes reach the driver.
     """
     sizes = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    grain = 1_000_000
     chosen = F.lit(False)
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(grain))
+    digit = lambda name: F.pmod(F.xxhash64(F.col(key), F.lit(name)), F.lit(GRAIN))
+    draw = digit("sample") * GRAIN + digit("finer")
     for value, size in sizes.items():
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < int(grain * min(1.0, per_class / size))))
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < share_of_draws(per_class, size)))
     return rows.where(chosen)
