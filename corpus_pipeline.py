@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.llm.decontamination import find_leaks
-from threadscope.llm.language import fit_language_model, identify
+from threadscope.llm.language import UNKNOWN, fit_language_model, identify
 from threadscope.llm.line_dedup import dedup_lines
 from threadscope.llm.packing import pack
 from threadscope.llm.similar_documents import similar_documents
@@ -14,8 +14,13 @@ from threadscope.llm.tables import row_key, shared_folder, table, written
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised; texts without letters or far from every language go."""
+    """Documents whose language is recognised; texts without letters or far from every language go.
+
+    Without any labelled text no language can be learnt, and all documents stay.
+    """
     model = fit_language_model(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
     return docs.where(~identify(model)["rejected"])
 
 
