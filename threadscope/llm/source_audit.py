@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from threadscope.llm.tables import table, written
 
 FLUSH = 1 << 20        # terms a task holds before it passes on their sums
-CELLS = 1 << 16        # terms times sources that one group compares
+CELLS = 1 << 21        # terms times sources that one group compares
 PAIRS = 1 << 21        # pairs of sources that one group returns
 _TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
