@@ -44,11 +44,13 @@ def test_closed_only_windows(spark, small_dir):
 def test_strict_load_fails_on_untypeable_records(spark, odd_dir, scratch_dir):
     raw = tables.raw_archive(spark, odd_dir)
     with pytest.raises(archive.ArchiveRejected):
-        archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad", on_error="fail")
-    archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
-    archive.ingest(spark, raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
-    typed = archive.read_typed(spark, f"{scratch_dir}/typed")
+        archive.ingest(spark, raw, f"{scratch_dir}/comments", on_error="fail")
+    archive.ingest(spark, raw, f"{scratch_dir}/comments")
+    archive.ingest(spark, raw, f"{scratch_dir}/comments")
+    typed = archive.read_typed(spark, f"{scratch_dir}/comments")
     assert typed.count() == archive.accepted(raw).count()
+    assert archive.read_quarantine(spark, f"{scratch_dir}/comments").exceptAll(archive.rejects(raw)).count() == 0
+    assert archive.read_quarantine(spark, f"{scratch_dir}/comments").count() == archive.rejects(raw).count() > 0
     assert "created_date" in typed.columns
     first = typed.select(F.min("created_date")).first()[0]
     assert isinstance(first, dt.date)

@@ -116,27 +116,24 @@ def duplicates(typed: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def run_archive_ingest(spark: SparkSession, raw: DataFrame, typed_path: str,
-                       quarantine_path: str) -> str:
-    """Write a new version of the typed comment table and the quarantine table."""
-    return archive.ingest(spark, raw, typed_path, quarantine_path)
+def run_feed_decode(raw: DataFrame, table_path: str) -> DataFrame:
+    """Write a new version of the decoded topic and return it.
 
-
-def run_feed_decode(raw: DataFrame, typed_path: str, quarantine_path: str) -> str:
-    """Write a new version of the decoded comment table and of the quarantined messages."""
-    version = outputs.new_version("").rsplit("/", 1)[-1]
-    feed.accepted(raw).write.mode("errorifexists").parquet(f"{typed_path}/{version}")
-    feed.rejects(raw).write.mode("errorifexists").parquet(f"{quarantine_path}/{version}")
-    return version
+    The topic is read and decoded once: accepted messages (typed) and rejected ones (with the
+    reason and the payload as sent) are two partitions, by ``outcome``, of one table.
+    """
+    folder, decoded = outputs.new_version(table_path), feed.messages(raw)
+    decoded.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    return raw.sparkSession.read.schema(decoded.schema).parquet(folder)
 
 
 # ---- entry points reading a data folder -------------------------------------------
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed comments of the CSV archive; untypeable records are quarantined."""
-    run = scratch_path(spark, "archive-ingest")
-    run_archive_ingest(spark, tables.raw_archive(spark, data_dir), f"{run}/typed", f"{run}/quarantine")
-    return archive.read_typed(spark, f"{run}/typed").drop("created_date")
+    path = scratch_path(spark, "archive-ingest")
+    archive.ingest(spark, tables.raw_archive(spark, data_dir), path)
+    return archive.read_typed(spark, path).drop("created_date")
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +143,8 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed comments decoded from the topic messages."""
-    run = scratch_path(spark, "feed-decode")
-    run_feed_decode(tables.raw_feed(spark, data_dir), f"{run}/typed", f"{run}/quarantine")
-    return outputs.read_latest(spark, f"{run}/typed")
+    messages = run_feed_decode(tables.raw_feed(spark, data_dir), scratch_path(spark, "feed-decode"))
+    return messages.where("outcome = 'accepted'").drop("reason", "payload", "outcome")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

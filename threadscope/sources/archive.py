@@ -62,6 +62,13 @@ TYPED_SCHEMA = T.StructType([
 ])
 
 
+# The stored comment table: accepted and rejected records, partitioned by the last two columns.
+STORED_SCHEMA = T.StructType([
+    *TYPED_SCHEMA, T.StructField("reason", T.StringType()), T.StructField("raw_line", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("created_date", T.DateType()),
+])
+
+
 def reject_reason() -> Column:
     """Why a raw record cannot be typed, or NULL when it can.
 
@@ -190,16 +197,40 @@ class ArchiveRejected(ValueError):
     """Raised by a strict load when some records cannot be typed."""
 
 
-def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str,
-           on_error: str = "quarantine") -> str:
-    """Type an archive and write the typed table and the quarantine table.
+def records(raw: DataFrame, *source: Column | str) -> DataFrame:
+    """Every raw record once: the ``source`` columns, the typed columns and its outcome.
+
+    ``outcome`` is 'accepted' or 'rejected'; rejected records carry the ``reason`` and their
+    text (``raw_line``), and typed values only where these could be read.
+    """
+    reason = reject_reason()
+    return raw.select(*source, *typed_projection()[2:], reason.alias("reason"),
+                      F.when(reason.isNotNull(), raw_line()).alias("raw_line"),
+                      F.when(reason.isNull(), "accepted").otherwise("rejected").alias("outcome"))
+
+
+def write_version(rows: DataFrame, table_path: str) -> str:
+    """Write records (see :func:`records`) as a new version of the comment table; returns its name.
 
-    Each run writes a new version of both tables (``outputs.new_version``)
-    and readers take the newest (``read_typed``), so rerunning on the same
-    files gives the same tables without deleting anything. The typed table is
-    partitioned by UTC creation date so that the time-windowed reports prune
-    whole days. With ``on_error="fail"`` a load that finds any untypeable
-    record writes nothing and raises instead, as a strict loader would.
+    Rows are gathered by outcome and day before the write, so that a day has few files; Spark
+    splits the days that are larger than its advisory partition size.
+    """
+    folder = outputs.new_version(table_path)
+    (rows.withColumn("created_date", F.when(F.col("outcome") == "accepted", utc_day("created_at")))
+     .hint("rebalance", "outcome", "created_date")
+     .write.mode("errorifexists").partitionBy("outcome", "created_date").parquet(folder))
+    return folder.rsplit("/", 1)[-1]
+
+
+def ingest(spark: SparkSession, raw: DataFrame, table_path: str, on_error: str = "quarantine") -> str:
+    """Type an archive and write the comment table, its quarantined records included.
+
+    The archive is read once: accepted and rejected records are two partitions of one table
+    (``read_typed``, ``read_quarantine``). Each run writes a new version (``outputs.new_version``)
+    and readers take the newest, so rerunning on the same files gives the same table without
+    deleting anything. Accepted records are partitioned by UTC creation date, so that the
+    time-windowed reports prune whole days. With ``on_error="fail"`` a load that finds any
+    untypeable record writes nothing and raises instead, as a strict loader would.
     Returns the version name.
     """
     if on_error not in ("quarantine", "fail"):
@@ -210,13 +241,21 @@ def ingest(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path
             bad = first[0]
             raise ArchiveRejected(
                 f"{bad['file_name']} record {bad['line_no']} cannot be typed ({bad['reason']})")
-    version = outputs.new_version("").rsplit("/", 1)[-1]
-    typed = accepted(raw).withColumn("created_date", utc_day("created_at"))
-    typed.write.mode("errorifexists").partitionBy("created_date").parquet(f"{typed_path}/{version}")
-    rejects(raw).write.mode("errorifexists").parquet(f"{quarantine_path}/{version}")
-    return version
+    return write_version(records(raw, "file_name", F.col("line_no").cast("bigint").alias("line_no")), table_path)
+
+
+def read_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """All records of the newest version written by :func:`ingest`, accepted or rejected."""
+    return spark.read.schema(STORED_SCHEMA).parquet(outputs.latest_version(spark, table_path))
+
+
+def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
+    """Accepted comments of the newest version written by :func:`ingest`, with ``created_date``."""
+    return (read_records(spark, table_path).where("outcome = 'accepted'")
+            .select("file_name", "line_no", *TYPED_COLUMNS, "created_date"))
 
 
-def read_typed(spark: SparkSession, typed_path: str) -> DataFrame:
-    """The newest version of a typed comment table written by :func:`ingest`."""
-    return outputs.read_latest(spark, typed_path)
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rejected records of the newest version written by :func:`ingest`."""
+    return (read_records(spark, table_path).where("outcome = 'rejected'")
+            .select("file_name", "line_no", "reason", "raw_line"))

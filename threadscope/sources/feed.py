@@ -149,6 +149,19 @@ def rejects(raw: DataFrame) -> DataFrame:
     return _keep_if(classify(raw), F.col("reason").isNotNull(), row)
 
 
+def messages(raw: DataFrame) -> DataFrame:
+    """Every raw message once: its position, the typed columns and its outcome.
+
+    ``outcome`` is 'accepted' or 'rejected'; rejected messages carry the ``reason`` and the
+    payload as sent, and no typed values.
+    """
+    ok = F.col("reason").isNull()
+    return classify(raw).select(
+        F.col("topic_partition").cast("int").alias("topic_partition"), F.col("msg_offset").cast("bigint").alias("msg_offset"),
+        F.when(ok, F.struct(*decoded_projection(F.col("_v")))).alias("comment"), "reason", F.when(~ok, F.col("payload")).alias("payload"),
+        F.when(ok, "accepted").otherwise("rejected").alias("outcome")).select("topic_partition", "msg_offset", "comment.*", "reason", "payload", "outcome")
+
+
 def encode(comments: DataFrame) -> Column:
     """One JSON message per typed comment, with the wire field names.
 

@@ -47,13 +47,16 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """All version folders below ``path``, oldest first, unfinished ones included."""
+    p, fs = _fs(spark, path)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return [f"{path.rstrip('/')}/{name}" for name in names if name.startswith("version=")]
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """The newest committed version folder below ``path``."""
-    p, fs = _fs(spark, path)
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
-                   if st.getPath().getName().startswith("version="))
-    for name in reversed(names):
-        folder = f"{path.rstrip('/')}/{name}"
+    for folder in reversed(versions(spark, path)):
         if committed(spark, folder):
             return folder
     raise FileNotFoundError(f"no committed version below {path}")

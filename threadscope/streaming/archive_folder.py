@@ -14,13 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from threadscope.sources import archive
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
-    """Typed columns of every record, with its file and, if it is rejected, reason and text."""
-    reason = archive.reject_reason()
-    return raw.select(*archive.typed_projection()[2:], F.col("_metadata.file_path").alias("file_path"), reason.alias("reason"),
-                      F.when(reason.isNotNull(), archive.raw_line()).alias("raw_line"), F.when(reason.isNull(), "accepted").otherwise("rejected").alias("outcome"))
-
-
 def start_folder_ingest(spark: SparkSession, folder: str, table_path: str, checkpoint_path: str, header: bool = True,
                         max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append the records of new CSV files below ``folder`` to the table at ``table_path``.
@@ -31,7 +24,8 @@ def start_folder_ingest(spark: SparkSession, folder: str, table_path: str, check
     reader = spark.readStream.schema(archive.RAW_SCHEMA).options(**archive.csv_options(header), recursiveFileLookup=True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (typed_records(reader.csv(folder)).writeStream.format("parquet").partitionBy("outcome")
+    records = archive.records(reader.csv(folder), F.col("_metadata.file_path").alias("file_path"))
+    return (records.writeStream.format("parquet").partitionBy("outcome")
             .option("path", table_path).option("checkpointLocation", checkpoint_path)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
 
