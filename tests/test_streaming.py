@@ -5,6 +5,7 @@ reads one per trigger, so micro-batches follow arrival order as a topic
 consumer's would.
 """
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
@@ -98,14 +99,11 @@ def test_late_audit_accounts_for_every_dropped_message(spark, small_dir, scratch
     from threadscope.streaming import lateness
     raw = split_feed(spark, small_dir, f"{scratch_dir}/feed", parts=6)
 
-    def decoded():
-        return feed.accepted(common.file_feed(spark, f"{scratch_dir}/feed", max_files_per_trigger=1))
-
-    counts = live_articles.start_counts(decoded(), "1h", f"{scratch_dir}/out", f"{scratch_dir}/c1")
-    audit = lateness.start_late_audit(decoded(), f"{scratch_dir}/audit", f"{scratch_dir}/c2")
-    common.run_available([counts, audit])
-    late = lateness.read_late(spark, f"{scratch_dir}/audit")
+    decoded = feed.accepted(common.file_feed(spark, f"{scratch_dir}/feed", max_files_per_trigger=1))
+    counts = live_articles.start_counts(lateness.watched(decoded, [0]), "1h", f"{scratch_dir}/out", f"{scratch_dir}/c1")
+    common.run_available([counts])
     batch = feed.accepted(raw)
+    late = lateness.late_messages(batch, lateness.reported_batches(spark, counts), 3600 * 1000)
     clock = batch.agg(F.max(F.unix_millis("created_at"))).first()[0]
     closed = articles.article_counts(batch, "1h").where(F.col("window_start") + 3600 * 1000 <= clock)
     dropped = articles.article_counts(
@@ -118,6 +116,23 @@ def test_late_audit_accounts_for_every_dropped_message(spark, small_dir, scratch
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_only_messages_that_the_job_dropped_are_late(spark, scratch_dir):
+    """Made-up messages, one per batch: a window that the batch before did not close still counts."""
+    from threadscope.streaming import lateness
+    schema = "topic_partition int, msg_offset long, comment_id long, article_id string, created_at timestamp"
+    hours = [10, 1, 1, 12, 11, 11, 15]
+    messages = [spark.createDataFrame([(i % 2, i, i, f"a{i}", dt.datetime(2018, 1, 1, hour, 5))], schema) for i, hour in enumerate(hours)]
+    for one in messages:
+        one.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        time.sleep(1.1)  # files are taken by their time of change, which may be in whole seconds
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
+    query = live_articles.start_counts(lateness.watched(stream, [0, 1]), "1h", f"{scratch_dir}/out", f"{scratch_dir}/c")
+    common.run_available([query])
+    late = lateness.late_messages(spark.read.parquet(f"{scratch_dir}/in"), lateness.reported_batches(spark, query), 3600 * 1000)
+    assert sorted(r.comment_id for r in late.collect()) == [2, 5]
+    assert {r.article_id for r in spark.read.parquet(f"{scratch_dir}/out").collect()} == {"a0", "a1", "a3", "a4"}
+
+
 def test_bounded_disorder_on_approval_time(spark, small_dir, scratch_dir):
     raw = tables.raw_feed(spark, small_dir)
     decoded = feed.accepted(common.file_feed(spark, small_dir + "/comment_feed.parque[t]"))

@@ -1,84 +1,56 @@
-"""Audit side output: the messages a live windowed job drops as late.
+"""Which messages a live windowed job dropped as late, from what the job itself reports.
 
-Spark's windowed aggregations with a zero-delay watermark drop a row when its
-window has already ended by the watermark, and the watermark used by a
-micro-batch is the greatest event time of all earlier micro-batches. This
-query follows the same micro-batches of the same source and applies that
-rule: every batch appends the running greatest event time to a small ledger
-and its dropped messages to the audit table, both keyed by batch id, so a
-replayed batch rewrites nothing and the audit never repeats or loses a message.
+The audited job's input is passed through :func:`watched`, so that Spark reports with every
+micro-batch how far each topic partition was read, next to the watermark. A message's batch
+follows from its offset, and the message was dropped if its window had ended by the watermark
+that this batch applied to late rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from threadscope.functions.timeparts import DAY_MS, HOUR_MS, window_start_ms
-from threadscope.sources import outputs
-from threadscope.streaming.common import read_batches
+from threadscope.functions.timeparts import window_start_ms
 
-LATE_SCHEMA = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("comment_id", T.LongType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("watermark", T.TimestampType()),
-    T.StructField("dropped_daily", T.BooleanType()),
-])
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                              T.StructField("max_event_ms", T.LongType())])
+READ_TO = "read_to"
 
 
-def _audit_batch(path: str):
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        late_folder = f"{path}/late/batch_id={batch_id}"
-        ledger_folder = f"{path}/ledger/batch_id={batch_id}"
-        if outputs.committed(spark, ledger_folder):
-            return
-        wm = _watermark_before(spark, path, batch_id)
-        rows = batch.select("topic_partition", "msg_offset", "comment_id", "created_at").persist()
-        if wm is not None:
-            hour_end = window_start_ms("created_at", HOUR_MS) + F.lit(HOUR_MS)
-            day_end = window_start_ms("created_at", DAY_MS) + F.lit(DAY_MS)
-            late = (rows.where(hour_end <= F.lit(wm))
-                    .select("*", F.timestamp_millis(F.lit(wm)).alias("watermark"),
-                            (day_end <= F.lit(wm)).alias("dropped_daily")))
-        else:
-            late = spark.createDataFrame([], LATE_SCHEMA)
-        outputs.write_once(spark, late.select(*[f.name for f in LATE_SCHEMA.fields]), late_folder)
-        top = rows.agg(F.max(F.unix_millis("created_at"))).first()[0]
-        rows.unpersist()
-        known = [v for v in (top, wm) if v is not None]
-        running = max(known) if known else None
-        outputs.write_once(spark, spark.createDataFrame([(batch_id, running)], LEDGER_SCHEMA),
-                           ledger_folder)
-    return audit
+def watched(decoded: DataFrame, partitions: list[int]) -> DataFrame:
+    """A decoded stream that reports the last offset read of each of the topic's ``partitions``."""
+    return decoded.observe(READ_TO, *[F.max(F.when(F.col("topic_partition") == p, F.col("msg_offset"))).alias(str(p))
+                                      for p in partitions])
 
 
-def _watermark_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Greatest event time (ms) of all batches before ``batch_id``.
+def reported_batches(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """What a :func:`watched` job read in each batch, and the watermark it applied to late rows.
 
-    Each ledger entry holds the running maximum, so the previous batch's entry
-    is enough; only if it is missing are all earlier entries read.
+    That is the watermark of the batch before: a batch first adds its rows to all windows still
+    open, then closes windows by its own watermark. A query remembers the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by default), so a job that
+    keeps running has to append this table to a stored one at least that often.
     """
-    previous = f"{path}/ledger/batch_id={batch_id - 1}"
-    if batch_id > 0 and outputs.committed(spark, previous):
-        return spark.read.schema(LEDGER_SCHEMA).parquet(previous).first()["max_event_ms"]
-    earlier = read_batches(spark, f"{path}/ledger", LEDGER_SCHEMA)
-    return earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
-
-
-def start_late_audit(decoded: DataFrame, path: str, checkpoint_path: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Append the messages dropped by hourly (and daily) windows to ``path/late``."""
-    return (decoded.writeStream.foreachBatch(_audit_batch(path))
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_late(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, f"{path}/late", LATE_SCHEMA)
+    rows, applied = [], None
+    for progress in query.recentProgress:
+        read = progress["observedMetrics"].get(READ_TO)
+        for partition, offset in (read.asDict() if read else {}).items():
+            if offset is not None:
+                rows.append((progress["batchId"], int(partition), offset, applied))
+        applied = progress["eventTime"].get("watermark", applied)
+    batches = spark.createDataFrame(rows, "batch_id long, topic_partition int, last_offset long, watermark string")
+    return batches.withColumn("watermark", F.col("watermark").cast("timestamp"))
+
+
+def late_messages(messages: DataFrame, batches: DataFrame, window_ms: int) -> DataFrame:
+    """Those of ``messages`` that a job with first windows of ``window_ms`` dropped, with the watermark they met.
+
+    ``batches`` comes from :func:`reported_batches` and has a row per batch and topic partition;
+    they are gathered per partition, so that messages are joined by partition only and find their
+    batch in a short sorted list.
+    """
+    ends = batches.groupBy("topic_partition").agg(F.sort_array(F.collect_list(F.struct("last_offset", "watermark"))).alias("_ends"))
+    met = F.get(F.filter("_ends", lambda end: end["last_offset"] >= F.col("msg_offset")), F.lit(0))["watermark"]
+    return (messages.join(ends, "topic_partition").withColumn("watermark", met)
+            .where(window_start_ms("created_at", window_ms) + window_ms <= F.unix_millis("watermark"))
+            .select("topic_partition", "msg_offset", "comment_id", "created_at", "watermark"))

@@ -16,6 +16,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.functions.timeparts import DAY_MS, HOUR_MS
 from threadscope.session import scratch_path
 from threadscope.sources import feed, tables
 from threadscope.streaming import activity, articles, clean_copy, common, influence, ingest, lateness, newcomers, report_lines
@@ -198,19 +199,29 @@ def user_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _user_rankings(spark, data_dir, ["1d", "7d", "28d"])
 
 
+def _topic(spark: SparkSession, data_dir: str, run: str, table: str = tables.TOPIC_DUMP, batches: int = 6) -> DataFrame:
+    """A topic dump (by default that of the partitioned topic) as a stream that takes a range of offsets per batch."""
+    common.write_segments(tables.load(spark, data_dir, table), f"{run}/topic", batches)
+    return common.file_feed(spark, f"{run}/topic", max_files_per_trigger=1)
+
+
 @_with_state_partitions
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the live windowed jobs dropped as late, with the watermark they met."""
-    run = scratch_path(spark, "stream-late-rows")
-    q = lateness.start_late_audit(_decoded(spark, data_dir), f"{run}/audit", f"{run}/checkpoint")
-    common.run_available([q])
-    return lateness.read_late(spark, f"{run}/audit")
+    """Messages that the live article and activity counts dropped as late, with the watermark they met.
 
-
-def _topic(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """The dump of the partitioned topic as a stream that takes a range of offsets per batch."""
-    common.write_segments(tables.load(spark, data_dir, tables.TOPIC_DUMP), f"{run}/topic")
-    return common.file_feed(spark, f"{run}/topic", max_files_per_trigger=1)
+    Both jobs run over the topic in 32 ranges of offsets, since a batch never drops what is late only within it
+    or the batch before; what they dropped follows from the batches they report.
+    """
+    run = scratch_path(spark, "stream-late-rows")
+    messages = tables.typed_feed(spark, data_dir)
+    partitions = [r[0] for r in tables.raw_feed(spark, data_dir).select("topic_partition").distinct().collect()]
+    stream = lateness.watched(feed.accepted(_topic(spark, data_dir, run, tables.FEED, batches=32)), partitions)
+    jobs = {"article_counts": (articles.start_counts(stream, "1h", f"{run}/articles", f"{run}/checkpoints/articles"), HOUR_MS),
+            "slot_histogram": (activity.start_slots(stream, "1d", f"{run}/slots", f"{run}/checkpoints/slots"), DAY_MS)}
+    common.run_available([query for query, _ in jobs.values()])
+    late = [lateness.late_messages(messages, lateness.reported_batches(spark, query), size).select(F.lit(job).alias("job"), "*")
+            for job, (query, size) in jobs.items()]
+    return late[0].unionByName(late[1])
 
 
 @_with_state_partitions
