@@ -7,7 +7,6 @@ the centroid with the largest cosine. Texts far from every centroid are rejected
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,10 +20,14 @@ from threadscope.llm.tables import fold, sample_per_class, table
 BITS = 12
 BLOCK = 1 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; numerals such as ½ or Ⅷ are none."""
+    return text is not None and any(map(str.isalpha, text))
+
+
 def trigram_counts(text: str) -> np.ndarray:
     """Counts of the text's byte trigrams, hashed to 2**BITS cells; runs of non-letters do not count."""
     data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY) + b" ", np.uint8)
@@ -54,7 +57,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to the nearest centroid (0 to 1) and whether the text is rejected."""
-        known = np.array([t is not None and bool(_LETTER.search(t)) for t in texts], bool)
+        known = np.array([has_letter(t) for t in texts], bool)
         names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         at = np.flatnonzero(known)
         for some in np.array_split(at, len(at) // 512 + 1):
@@ -90,7 +93,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, clusters: i
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(_LETTER.search(t)) for t in batch.text]]
+            batch = batch[[has_letter(t) for t in batch.text]]
             yield pd.DataFrame({"lang": batch.lang, "counts": [
                 trigram_counts(t).astype("<f4").tobytes() for t in batch.text]})
 
