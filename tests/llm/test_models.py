@@ -18,6 +18,22 @@ def test_language_of_held_out_documents(spark, odd_documents, no_documents):
     assert model.predict([None, "", "12 %"])[0] == ["und"] * 3
 
 
+def test_languages_of_odd_texts(spark, no_documents):
+    """Made-up languages: a model that knows some must still reject texts without a letter."""
+    rng = np.random.default_rng(3)
+    write = lambda letters, n: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(n))
+    rows = [(i, write("abcde", 40), "aa", 1.0) for i in range(40)] + [(100 + i, write("vwxyz", 40), "zz", 2.0) for i in range(40)]
+    rows += [(300, None, "aa", 0.0), (301, "", "zz", 0.0), (302, write("abcde", 9), None, 0.0), rows[0], rows[0]]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string, score double"))
+    texts = {None: "und", "": "und", "½ ² Ⅷ 12 %": "und", write("abcde", 50_000): "aa", write("vwxyz", 30): "zz"}
+    docs = spark.createDataFrame([(i % 2, t, 5.0) for i, t in enumerate([*texts, *texts])], "doc_id long, text string, score double")
+    got = docs.select("text", "score", language.identify(model).alias("p")).collect()
+    assert len(got) == 10 and all(r.p.lang == texts[r.text] and r.score == 5.0 for r in got)
+    assert all(r.p.rejected == (r.p.lang == "und") and 0 <= r.p.score <= 1 for r in got)
+    assert model.predict(["abcde"] * 2)[0] == model.predict(["abcde"])[0] * 2
+    assert no_documents.select(language.identify(model)).count() == 0
+
+
 def test_gradients_of_the_network():
     net = toxicity.Network(size=3, hidden=2)
     rng = np.random.default_rng(2)
@@ -47,6 +63,50 @@ def test_toxicity_of_held_out_documents(spark):
     assert (toxic[:, None] > clean).mean() > 0.9 and (clean < 0.5).mean() > 0.97
 
 
+def test_toxicity_of_odd_texts(spark, no_documents):
+    """Made-up texts, in which the word grumblefrotz stands for a toxic one."""
+    rng = np.random.default_rng(8)
+    words = ["".join(w) for w in rng.choice(list("abcdefghij"), (300, 5))]
+
+    def write(n, toxic=False):
+        text = list(rng.choice(words, n))
+        if toxic:
+            text[n // 3] = "grumblefrotz"
+        return " ".join(text)
+
+    rows = [(i, write(3000 if i % 20 == 0 else 60, i % 2 == 1), i % 2, 0.5) for i in range(300)]
+    rows += [(400, None, 1, 0.5), (401, "", 0, 0.5), (402, write(9), None, 0.5), rows[1], rows[1]]
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int, score double"))
+    texts = [(None, 0), ("", 0), (" ?! ", 0), *[(write(n), 0) for n in (5, 60, 60, 20_000)], *[(write(n, True), 1) for n in (60, 60, 20_000)]]
+    docs = spark.createDataFrame([(1, t, y) for t, y in texts + texts], "doc_id long, text string, score int")
+    got = docs.select("score", toxicity.toxicity(model).alias("p")).collect()
+    assert len(got) == 20 and all((r.p >= 0.5) == r.score and 0 <= r.p <= 1 for r in got)
+    assert no_documents.select(toxicity.toxicity(model)).count() == 0
+
+
+def test_trees_judge_urls_without_a_rule(spark):
+    """Made-up URLs: those to block are long and full of digits, the others short words."""
+    rng = np.random.default_rng(9)
+    word = lambda letters, n: "".join(rng.choice(list(letters), n))
+
+    def url(block):
+        host = f"{word('abcdefgh', 6)}.{rng.choice(['org', 'com'])}"
+        return f"http://{host}/{word('0123456789', 12)}/{word('ab0123456789', 20)}?a=1&b=2" if block else f"http://{host}/{word('klmnop', 5)}"
+
+    rows = [(i, url(i % 2), i % 2) for i in range(800)]
+    urls = spark.createDataFrame(rows, "page_id long, url string, label int")
+    parts = urls.select("url", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"), "label")
+    model = url_filter.fit_url_model(parts)
+    assert model.trees is not None
+    new = [(i, url(i % 2), 7.0) for i in range(200)]
+    odd = [(900, None, 7.0), (901, "", 7.0), (902, "http://a.org/" + "1" * 100_000, 7.0), new[0], new[0]]
+    pages = spark.createDataFrame(new + odd, "page_id long, url string, score double")
+    got = url_filter.judge_urls(pages, {"net/": "block"}, model).collect()
+    assert len(got) == 205 and all(r.rule is None and r.verdict in ("allow", "block") for r in got)
+    assert np.mean([(r.verdict == "block") == (r.page_id % 2 == 1) for r in got if r.page_id < 200]) > 0.95
+    assert url_filter.judge_urls(pages.limit(0), {"net/": "block"}, model).count() == 0
+
+
 def test_rules_and_parts_of_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     cases = {"http://A.Example.NET/en/1?q=/x": ("a.example.net", "/en/1", "example.net/en/"), "x://b.net/": ("b.net", "/", "net/"),

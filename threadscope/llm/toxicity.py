@@ -228,6 +228,8 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 1200, per_document:
     Uses at most about `per_class` documents of each label and up to `per_document` windows of
     each, spread over the text. A toxic document teaches by its `witnesses` most suspicious
     windows, those with the words that are most typical of toxic documents; a clean one by all.
+    The limit holds for these lessons only: the score from which a text counts as toxic is set on
+    all windows of the sampled documents, as texts are scored later.
     Rows without text or label are left out; if a label is missing altogether, every text is
     scored as that of the other label.
     """
@@ -243,7 +245,8 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 1200, per_document:
                     rows.append((key, toxic, " ".join(words[at:at + width])))
             yield pd.DataFrame(rows, columns=["doc", "toxic", "words"])
 
-    found = sample_per_class(usable, "toxic", "doc_id", per_class).mapInPandas(
+    sample = sample_per_class(usable, "toxic", "doc_id", per_class)
+    found = sample.mapInPandas(
         windows, "doc long, toxic int, words string").toPandas().sort_values(["doc", "words"], ignore_index=True)
     net, rng = Network(seed=seed), np.random.default_rng(seed)
     model = ToxicityModel(net, width, stride)
@@ -272,9 +275,19 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 1200, per_document:
     chosen = (label == 0) | (suspicion.groupby(doc).rank(ascending=False, method="first") <= witnesses).to_numpy()
     _learn(net, words, numbers[chosen], mask[chosen], label[chosen], steps, 256, 0.02, rng)
     model._forget()
-    best = pd.Series(model.logits(texts)).groupby(doc).max().to_numpy()
-    truth = pd.Series(label).groupby(doc).max().to_numpy()
+    best, truth = (pd.Series(x).groupby(found.doc).max() for x in (model.logits(texts), label))
     model._forget()
+
+    def whole_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [words_of(text) for text in batch.text]
+            long = np.array([len(window_starts(len(t), width, stride)) > per_document for t in texts], bool)
+            logits = model.logits([t for t, l in zip(texts, long) if l])
+            yield pd.DataFrame({"doc": batch.doc_id[long], "logit": logits})
+
+    long = sample.mapInPandas(whole_texts, "doc long, logit double").toPandas()
+    best = pd.concat([best, long.groupby("doc").logit.max()]).groupby(level=0).max().to_numpy()
+    truth = truth.to_numpy()
     cuts = np.quantile(best, np.linspace(0, 1, 200))
     errors = [((best >= c) != truth).mean() for c in cuts]
     low = cuts[np.isclose(errors, min(errors))]
