@@ -192,3 +192,22 @@ def test_preferences_share_one_prompt(spark):
     assert len(got[1].chosen_ids) == len(got[1].chosen_mask) and 0 < sum(got[1].chosen_mask) < len(got[1].chosen_mask)
     assert (got[2].shared_turns, got[2].chosen, got[2].rejected) == (2, "", "")
     assert (got[3].shared_turns, got[3].chosen, got[4].shared_turns, got[4].chosen) == (0, "", 1, "")
+
+
+def test_preferences_are_encoded_in_small_steps(spark):
+    from tokenizers import Tokenizer
+
+    assert list(preferences._runs(["a" * 300_000, "b" * 300_000, "c", "d" * 900_000, ""])) == [
+        ["a" * 300_000], ["b" * 300_000, "c"], ["d" * 900_000], [""]]
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up turns.
+    rows = [(i, [("user", f"question {i}"), ("assistant", "yes " * i)], [("user", f"question {i}")] if i % 3 else None)
+            for i in range(2 * preferences.ROWS_AT_ONCE + 5)]
+    pairs = spark.createDataFrame(rows, f"pair_id long, chosen {preferences.TURNS}, rejected {preferences.TURNS}").coalesce(1)
+    got = {r.pair_id: r for r in preferences.format_pairs(pairs).collect()}
+    assert len(got) == len(rows)
+    for i, r in got.items():
+        head, answer = (encoder.encode(t, add_special_tokens=False).ids for t in ("<|assistant|>\n", "yes " * i + "\n"))
+        assert r.chosen_ids[-len(head + answer):] == head + answer
+        assert r.chosen_mask == [0] * (len(r.chosen_ids) - len(answer)) + [1] * len(answer)
+        assert (r.shared_turns, r.rejected_ids, r.rejected_mask) == (int(i % 3 > 0), [], [])

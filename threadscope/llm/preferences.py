@@ -10,13 +10,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
 PAIRS = ("pair_id long, shared_turns int, prompt string, chosen string, rejected string, prompt_ids array<int>, "
          "chosen_ids array<int>, chosen_mask array<tinyint>, rejected_ids array<int>, rejected_mask array<tinyint>")
+COLUMNS = [column.split()[0] for column in PAIRS.split(", ")]
+#: Pairs, and characters of their texts, that a task encodes at a time, so that its memory does not grow with its rows.
+ROWS_AT_ONCE, CHARS_AT_ONCE = 64, 500_000
 
 
 def conversation_turns(turns: DataFrame) -> DataFrame:
@@ -46,6 +50,32 @@ def _rendered(turns: Column) -> Column:
         F.struct(F.concat(t.text, F.lit("\n")).alias("text"), (t.role == "assistant").alias("learn")))))
 
 
+def _runs(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, CHARS_AT_ONCE or one text at a time."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > CHARS_AT_ONCE:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
+def _encoded(encoder, name: str, rows: list[list[dict]]) -> dict[str, pa.Array]:
+    """Text, token ids and mask of rows of pieces, as columns named after `name`."""
+    pieces = [p for row in rows for p in row]
+    ids = [np.array(e.ids, np.int32) for run in _runs([p["text"] for p in pieces])
+           for e in encoder.encode_batch_fast(run, add_special_tokens=False)]
+    sizes = np.array([len(i) for i in ids], np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)]
+    lists = lambda values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+    return {name: pa.array(["".join(p["text"] for p in row) for row in rows], pa.string()),
+            f"{name}_ids": lists(np.concatenate([np.zeros(0, np.int32), *ids])),
+            f"{name}_mask": lists(np.repeat(np.array([p["learn"] for p in pieces], np.int8), sizes))}
+
+
 def format_pairs(pairs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Prompt and completions of rows (pair_id, chosen, rejected), both arrays of (role, text).
 
@@ -64,21 +94,18 @@ def format_pairs(pairs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     rows = rows.select("pair_id", F.col("n").cast("int").alias("shared_turns"), _rendered(F.slice("c", F.lit(1), F.col("n"))).alias("prompt"),
                        rest("c").alias("chosen"), rest("r").alias("rejected"))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         encoder.encode_special_tokens = True
         for batch in batches:
-            out = {"pair_id": batch.pair_id, "shared_turns": batch.shared_turns}
-            for name in ("prompt", "chosen", "rejected"):
-                flat = [part for parts in batch[name] for part in parts]
-                ids = iter(encoder.encode_batch_fast([p["text"] for p in flat], add_special_tokens=False))
-                made = [[(next(ids).ids, p["learn"]) for p in parts] for parts in batch[name]]
-                out[name] = ["".join(p["text"] for p in parts) for parts in batch[name]]
-                out[f"{name}_ids"] = [[i for part, _ in row for i in part] for row in made]
-                out[f"{name}_mask"] = [[int(learn) for part, learn in row for _ in part] for row in made]
-            yield pd.DataFrame(out).drop(columns="prompt_mask")
-
-    return rows.mapInPandas(encode, PAIRS)
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                out = {"pair_id": part.column("pair_id"), "shared_turns": part.column("shared_turns")}
+                for name in ("prompt", "chosen", "rejected"):
+                    out |= _encoded(encoder, name, part.column(name).to_pylist())
+                yield pa.RecordBatch.from_pydict({c: out[c] for c in COLUMNS})
+
+    return rows.mapInArrow(encode, PAIRS)
