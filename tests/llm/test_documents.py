@@ -82,6 +82,27 @@ def test_overlap_search_equals_set_similarity():
     assert similar_documents.t_occurrence(query, sets, 80).tolist() == alike and 0 < sum(alike) < len(sets)
 
 
+def test_similar_sets_share_a_part_and_sets_with_common_phrases_do_not():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 4, 1 << similar_documents.CELL_BITS).astype(np.uint8)
+    draw = lambda n: np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
+    found = 0
+    for percent in (40, 70, 80, 95):
+        for size in [*range(1, 60), *range(60, 900, 40)] * 4:
+            a = draw(size)
+            b = np.unique(np.concatenate([a[rng.random(size) < rng.uniform(0.7, 1)], draw(int(rng.integers(0, size // 5 + 1)))]))
+            shared = len(np.intersect1d(a, b))
+            if 0 < 100 * len(np.union1d(a, b)) * percent <= 10000 * shared:
+                found += 1
+                assert len(np.intersect1d(*[similar_documents.telling_parts(s, common, percent) for s in (a, b)]))
+                apart = np.bitwise_count(similar_documents.sketch(a).view(np.uint64) ^ similar_documents.sketch(b).view(np.uint64)).sum()
+                assert apart <= len(a) + len(b) - 2 * shared
+    assert found > 300
+    phrases, flat = draw(100), np.zeros(1 << similar_documents.CELL_BITS, np.uint8)
+    texts = [similar_documents.telling_parts(np.union1d(phrases, draw(4000)), flat, 80) for _ in range(20)]
+    assert sum(len(np.intersect1d(a, b)) for i, a in enumerate(texts) for b in texts[:i]) < 190
+
+
 def test_later_runs_of_lines_go(spark, odd_documents, no_documents):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "a\nq\nb"), (4, "a\nb\nc\nd"), (5, None), (6, "z\nz\nz\nz"), (7, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

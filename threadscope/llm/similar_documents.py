@@ -1,8 +1,9 @@
 """Groups of similar documents by an exact join on the Jaccard similarity of word shingles.
 
-Two sets that are similar enough share one of their rarest shingles, so only documents that meet
-in the inverted list of such a shingle are candidates. A candidate's overlap is counted by a
-T-occurrence search: the short inverted lists of a query's shingles are merged, the long ones are
+A set is cut into small parts by the value of its shingles' hashes. Two sets that are similar enough
+differ in so few shingles that some parts are the same in both, so only documents that meet in the
+inverted list of a part are candidates. Texts that merely share single phrases hardly ever meet, since
+a part holds shingles from anywhere in a text. A candidate's overlap is counted by a T-occurrence search: the short inverted lists of a query's shingles are merged, the long ones are
 only probed for documents that can still reach the required overlap. Equal sets are searched once,
 and documents already known to hang together are not compared again.
 """
@@ -21,8 +22,8 @@ from threadscope.llm.tables import table, written
 
 #: Bits of the hash cells in which shingles are counted, and cells in one row of counts.
 CELL_BITS, CELLS_PER_ROW = 20, 4096
-#: Parts of the hash range in which a set's shingles are counted, to rule out unlike pairs early.
-PARTS = 128
+#: Bits of a set's sketch, by which most unlike pairs are ruled out without their texts.
+SKETCH_BITS = 4096
 #: Ids up to which a list of documents is sent to every task; longer ones are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, 64).astype(np.uint64) | np.uint64(1)
@@ -87,10 +88,53 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return count >= need
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits, each the parity of the shingles that fall on it.
+
+    A shingle that only one of two sets has changes one bit, so their sketches differ in no more
+    bits than the sets in shingles.
+    """
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def _level(n: int) -> int:
+    """Sets of n shingles are cut into 4 ** level parts, at most three shingles in one on average."""
+    return next(level for level in range(33) if 3 * 4 ** level >= n)
+
+
+def telling_parts(found: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of a sorted set of which every set at least `percent` similar has one too.
+
+    A similar set differs in so few shingles, each of which changes one part, that among one part
+    more than that an unchanged one must be. All sets take their parts in the same order: those with
+    a rare shingle first, then larger ones. Sets are cut as finely as suits their own size and that of
+    larger similar ones. Where a set has too few parts, it is also cut more finely; so is a similar
+    one, unless it has enough parts itself and needs no finer ones to meet.
+    """
+    differing = (100 - percent) * len(found) // percent
+    if differing >= len(found):
+        return found
+    rarity, keys = common[_cells(found)], {}
+    for level in range(_level(len(found)), _level(len(found) * 100 // percent) + 1):
+        enough = False
+        while not enough and level not in keys:
+            part = found >> np.uint64(64 - 2 * level) if level else np.zeros(len(found), np.uint64)
+            begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            enough = len(begin) > differing
+            key = np.add.reduceat(found, begin)
+            if enough:
+                order = np.lexsort((key, -np.diff(begin, append=len(found)), np.minimum.reduceat(rarity, begin)))
+                key = key[order[:differing + 1]]
+            keys[level] = key
+            level += 1
+    return np.unique(np.concatenate(list(keys.values())))
+
+
 def _common_cells(docs: DataFrame, words: int) -> np.ndarray:
     """How common the shingles of each hash cell are, as a power of two.
 
@@ -145,63 +189,57 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
         shingles = Shingles(words)
         for batch in batches:
-            sizes, marks, parts = [], [], []
+            sizes, marks, sketches = [], [], []
             for text in batch.column(1):
                 found = shingles.of(text.as_py())
                 sizes.append(len(found))
                 marks.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
-                parts.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=PARTS).astype(np.int32))
+                sketches.append(sketch(found))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "key", "n", "mark", "parts"])
+                                              pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "key", "n", "mark", "sketch"])
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The shingles of each text of which a similar one must share some."""
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parts of each text of which a similar one must share some."""
         shingles = Shingles(words)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sizes, rare = [], []
-                for text in part.column(1):
+                ids, sizes, keys = [], [], []
+                for doc_id, text in zip(batch.column(0)[at:at + 256].to_pylist(), batch.column(1)[at:at + 256]):
                     found = shingles.of(text.as_py())
-                    order = np.lexsort((found, common[_cells(found)]))
-                    sizes.append(len(found))
-                    rare.append(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
-                counts = [len(r) for r in rare]
-                places = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), counts)), pa.array(np.repeat(sizes, counts), pa.int64()),
-                                                  pa.array(np.concatenate(rare).view(np.int64)), pa.array(places)], ["id", "n", "shingle", "place"])
-
-    described = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, parts array<int>"))
+                    if len(found):
+                        ids.append(doc_id)
+                        sizes.append(len(found))
+                        keys.append(telling_parts(found, common, percent))
+                counts = [len(k) for k in keys]
+                if counts:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, counts)), pa.array(np.repeat(sizes, counts)),
+                                                      pa.array(np.concatenate(keys).view(np.int64))], ["id", "n", "part"])
+
+    described = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, sketch array<long>"))
     valid = described.where("n > 0 and doc_id is not null")
     classes = valid.groupBy("mark").agg(F.min("doc_id").alias("id"))
     copies = written(valid.select("mark", "doc_id", "key").join(classes, "mark").where("doc_id > id").select("doc_id", "key"))
     few_copies = copies.count() <= BROADCAST_IDS
     postings = keyed.where("doc_id is not null and text is not null").join(
         F.broadcast(copies) if few_copies else copies, ["doc_id", "key"], "left_anti").select("doc_id", "text").mapInArrow(
-        rarest, "id long, n long, shingle long, place int")
+        parts_of, "id long, n long, part long")
     # Rows that repeat a document come one after the other in a list; the first of them is kept.
-    in_order = Window.partitionBy("shingle").orderBy("id")
+    in_order = Window.partitionBy("part").orderBy("id")
     listed = postings.select("*", F.first(F.struct("id", "n")).over(in_order).alias("head"),
                              F.lag("id").over(in_order).alias("before"), F.lead("id").over(in_order).alias("after"))
     shared = written(listed.where("before < id or (before is null and after is not null)").select(
-        "shingle", "id", "n", "place", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
-
-    def can_reach(a: Column, b: Column, common_rare: Column) -> Column:
-        """Whether sets of sizes a and b that share so many of their rarest shingles can be similar.
+        "part", "id", "n", F.col("head.id").alias("first"), F.col("head.n").alias("first_n")))
 
-        Their sizes must be alike, and beyond the rarest neither set has more than its own rest
-        to share.
-        """
-        rest = lambda n: F.ceil(n * percent / 100) - 1
-        alike = F.least(a, b) * 100 >= F.greatest(a, b) * percent
-        return alike & (common_rare + F.greatest(rest(a), rest(b)) >= F.ceil((a + b) * percent / (100 + percent)))
+    def alike(a: str, b: str) -> Column:
+        """Whether sets of these sizes can be similar."""
+        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar."""
-        counted = lambda end: described.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parts").alias(f"parts_{end}"))
-        at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+        counted = lambda end: described.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+        apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
         pairs = written(pairs.join(counted("a"), "a").join(counted("b"), "b").where(
-            at_most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
+            apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"))
         few = pairs.count() <= BROADCAST_IDS
         sent = F.broadcast if few else lambda ids: ids
 
@@ -234,18 +272,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
         return written(both.mapInArrow(search, "a long, b long"))
 
-    stars = shared.where("id > first").groupBy("id", "n", "first", "first_n").count()
-    best = stars.where(can_reach(F.col("n"), F.col("first_n"), F.col("count"))).groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
+    stars = shared.where((F.col("id") > F.col("first")) & alike("n", "first_n")).groupBy("id", "first").count()
+    best = stars.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
     links = linked(best.select("a", F.col("id").alias("b")))
     groups = components(links)
-    grouped = shared.select("shingle", "id", "n", "place").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    grouped = grouped.join(mixed, "shingle", "left_semi")
-    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("shingle", "id", "n", "place", "component")))
-    # The rarest shingle that similar sets share has enough others after it in both.
-    need = F.ceil((F.col("n") + F.col("n_b")) * percent / (100 + percent))
-    in_reach = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= need
-    meet = (grouped.shingle == other.shingle_b) & (F.col("component") < F.col("component_b")) & in_reach
+    grouped = shared.select("part", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
+    grouped = grouped.join(mixed, "part", "left_semi")
+    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("part", "id", "n", "component")))
+    meet = (grouped.part == other.part_b) & (F.col("component") < F.col("component_b")) & alike("n", "n_b")
     rest = grouped.join(other, meet).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
     groups = components(links.unionByName(linked(rest)))
     by_class = classes.select("mark", "id").join(groups, "id", "left").select("mark", F.coalesce("component", "id").alias("found"))
