@@ -103,6 +103,20 @@ def test_similar_sets_share_a_part_and_sets_with_common_phrases_do_not():
     assert sum(len(np.intersect1d(a, b)) for i, a in enumerate(texts) for b in texts[:i]) < 190
 
 
+def test_only_near_pairs_of_a_long_list_become_rows(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BLOCK", 16)
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 1 << 63, 300).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(300) < 0.88], rng.integers(0, 1 << 63, 30).astype(np.uint64)])) for _ in range(90)]
+    sets[40:44] = [np.append(sets[i], np.uint64(1 << 63)) for i in range(4)]
+    described = spark.createDataFrame([(i, len(s), similar_documents.sketch(s).tolist()) for i, s in enumerate(sets)], "doc_id long, n long, sketch array<long>")
+    grouped = spark.createDataFrame([(part, i, 3 if i in (3, 43) else i) for part in (1, 2) for i in range(90)], "part long, id long, component long")
+    pairs = [(r.a, r.b) for r in similar_documents.near_pairs(grouped, described, 80).collect()]
+    alike = {(a, b) for b in range(90) for a in range(b) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    assert {(0, 40), (1, 41), (2, 42), (3, 43)} <= alike and alike - {(3, 43)} <= {(min(p), max(p)) for p in pairs}
+    assert len(pairs) == len(set(pairs)) < 400 and (3, 43) not in pairs
+
+
 def test_later_runs_of_lines_go(spark, odd_documents, no_documents):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "a\nq\nb"), (4, "a\nb\nc\nd"), (5, None), (6, "z\nz\nz\nz"), (7, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

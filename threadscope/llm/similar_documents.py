@@ -5,12 +5,16 @@ differ in so few shingles that some parts are the same in both, so only document
 inverted list of a part are candidates. Texts that merely share single phrases hardly ever meet, since
 a part holds shingles from anywhere in a text. A candidate's overlap is counted by a T-occurrence search: the short inverted lists of a query's shingles are merged, the long ones are
 only probed for documents that can still reach the required overlap. Equal sets are searched once,
-and documents already known to hang together are not compared again.
+and documents already known to hang together are not compared again. Those that meet in a list are
+first compared by small sketches, block by block where the list lies, so that only pairs which may
+be similar become rows, however many documents share a list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,10 @@ from threadscope.llm.tables import table, written
 CELL_BITS, CELLS_PER_ROW = 20, 4096
 #: Bits of a set's sketch, by which most unlike pairs are ruled out without their texts.
 SKETCH_BITS = 4096
+#: Words of 64 bits of the folded sketches that the documents of a list are compared by.
+FOLDED_WORDS = 16
+#: Documents in a block of an inverted list, about; any two blocks of a list are compared in one piece.
+BLOCK = 4096
 #: Ids up to which a list of documents is sent to every task; longer ones are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, 64).astype(np.uint64) | np.uint64(1)
@@ -135,42 +143,97 @@ def telling_parts(found: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return np.unique(np.concatenate(list(keys.values())))
 
 
-def _common_cells(docs: DataFrame, words: int) -> np.ndarray:
+def _count_row(cells: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([cells]), pa.array([counts.tobytes()], pa.binary())], ["cells", "counts"])
+
+
+def _counts(row: bytes) -> np.ndarray:
+    """Counts of CELLS_PER_ROW cells, held in as few bytes as the largest needs."""
+    return np.frombuffer(row, f"u{len(row) // CELLS_PER_ROW}")
+
+
+def _common_cells(counts: DataFrame) -> np.ndarray:
     """How common the shingles of each hash cell are, as a power of two.
 
-    A task sends its counts as one row for every CELLS_PER_ROW cells, and the rows are added up
+    `counts` has one row of every task for every CELLS_PER_ROW cells, and the rows are added up
     as they come in.
     """
-    schema = "cells long, counts binary"
-
-    def row(cells: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([cells]), pa.array([counts.tobytes()], pa.binary())], ["cells", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, total = Shingles(words), np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                found = np.concatenate([shingles.of(text.as_py()) for text in batch.column(0)[at:at + 256]])
-                cells, n = np.unique(_cells(found), return_counts=True)
-                total[cells] += n
-        for i, counts in enumerate(total.reshape(-1, CELLS_PER_ROW)):
-            if counts.any():
-                yield row(i, counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for cells, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[cells] = totals.get(cells, 0) + np.frombuffer(counts.as_py(), np.int64)
-        for cells, counts in totals.items():
-            yield row(cells, counts)
+            for cells, row in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[cells] = totals.get(cells, np.uint64(0)) + _counts(row.as_py()).astype(np.uint64)
+        for cells, row in totals.items():
+            yield _count_row(cells, row)
 
     total = np.zeros(((1 << CELL_BITS) // CELLS_PER_ROW, CELLS_PER_ROW))
-    for r in docs.select("text").mapInArrow(count, schema).repartition("cells").mapInArrow(add_up, schema).collect():
-        total[r.cells] = np.frombuffer(r.counts, np.int64)
+    for r in counts.repartition("cells").mapInArrow(add_up, "cells long, counts binary").collect():
+        total[r.cells] = _counts(r.counts)
     return np.log2(total.ravel() / max(total.mean(), 1) + 1).round().astype(np.uint8)
 
 
+def near_rows(cell: np.ndarray, side: np.ndarray, component: np.ndarray, n: np.ndarray, sketches: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the same cell, but of different sides and components, that may be similar by their sketches.
+
+    Rows are sorted by cell. A negative side differs from every side.
+    """
+    first, second = [np.zeros(0, int)], [np.zeros(0, int)]
+    at, step = np.arange(len(cell)), 0
+    while len(at):
+        step += 1
+        at = at[:np.searchsorted(at, len(cell) - step)]
+        at = at[cell[at] == cell[at + step]]
+        a = at[(component[at] != component[at + step]) & ((side[at] != side[at + step]) | (side[at] < 0))]
+        b = a + step
+        a, b = (x[np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * percent] for x in (a, b))
+        apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+        near = apart * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+        first.append(a[near])
+        second.append(b[near])
+    return np.concatenate(first), np.concatenate(second)
+
+
+def near_pairs(grouped: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that meet in a list of `grouped` (part, id, component) and may be similar.
+
+    Only documents of different components are paired, and of lists with the same documents one is
+    compared. A list is dealt in blocks, any two of which meet in one cell.
+    """
+    lists = grouped.groupBy("part").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("id")).alias("ids"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("more")).where("low < high")
+    lists = lists.groupBy("size", "ids", "more").agg(F.min("part").alias("part")).select("part", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    folded = F.transform(F.slice("sketch", 1, FOLDED_WORDS), lambda word, i: reduce(
+        Column.bitwiseXOR, [F.get("sketch", i + skip) for skip in range(FOLDED_WORDS, SKETCH_BITS // 64, FOLDED_WORDS)], word))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cells = grouped.join(lists, "part").select("part", "id", "component", block.alias("block"), F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cells = cells.select(F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                         F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"), "id", "component")
+    rows = cells.join(described.select(F.col("doc_id").alias("id"), "n", folded.alias("sketch")), "id").select(
+        "cell", "side", "id", "component", "n", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compares the rows of whole cells; those of the last one wait for the next batch."""
+        waiting = None
+        for batch in chain(batches, [None]):
+            held = [b for b in (waiting, batch) if b is not None and len(b)]
+            if not held:
+                continue
+            waiting = pa.concat_batches(held)
+            cell, side, ids, component, n = (waiting.column(i).to_numpy() for i in range(5))
+            end = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
+            sketches = waiting.column(5).flatten().to_numpy().view(np.uint64).reshape(-1, FOLDED_WORDS)
+            a, b = near_rows(cell[:end], side, component, n, sketches, percent)
+            swap = component[a] > component[b]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[np.where(swap, b, a)]), pa.array(ids[np.where(swap, a, b)])], ["a", "b"])
+            waiting = waiting.slice(end)
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
 
@@ -180,23 +243,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Rows that repeat a doc_id count as one document for links; rows without doc_id get no
     component.
     """
-    common = _common_cells(docs, words)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, and rows that count the shingles of all of them by hash cell."""
         from xxhash import xxh3_128_digest
 
-        shingles = Shingles(words)
+        shingles, total = Shingles(words), np.zeros(1 << CELL_BITS, np.int64)
+        fields = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("mark", pa.binary()),
+                            ("sketch", pa.list_(pa.int64())), ("cells", pa.int64()), ("counts", pa.binary())])
         for batch in batches:
-            sizes, marks, sketches = [], [], []
-            for text in batch.column(1):
-                found = shingles.of(text.as_py())
-                sizes.append(len(found))
-                marks.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
-                sketches.append(sketch(found))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "key", "n", "mark", "sketch"])
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                sets = [shingles.of(text.as_py()) for text in part.column(1)]
+                cells, n = np.unique(_cells(np.concatenate(sets)), return_counts=True)
+                total[cells] += n
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([sketch(s) for s in sets], pa.list_(pa.int64())), pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.binary())], schema=fields)
+        total = total.astype(np.min_scalar_type(total.max()))
+        for i, counts in enumerate(total.reshape(-1, CELLS_PER_ROW)):
+            if counts.any():
+                row = _count_row(i, counts)
+                yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in list(fields)[:5]), *row.columns], schema=fields)
 
     def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The parts of each text of which a similar one must share some."""
@@ -215,7 +286,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                     yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, counts)), pa.array(np.repeat(sizes, counts)),
                                                       pa.array(np.concatenate(keys).view(np.int64))], ["id", "n", "part"])
 
-    described = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, sketch array<long>"))
+    found = written(keyed.mapInArrow(describe, "doc_id long, key long, n long, mark binary, sketch array<long>, cells long, counts binary"))
+    described = found.where("cells is null").drop("cells", "counts")
+    common = _common_cells(found.where("cells is not null").select("cells", "counts"))
     valid = described.where("n > 0 and doc_id is not null")
     classes = valid.groupBy("mark").agg(F.min("doc_id").alias("id"))
     copies = written(valid.select("mark", "doc_id", "key").join(classes, "mark").where("doc_id > id").select("doc_id", "key"))
@@ -276,13 +349,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     best = stars.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
     links = linked(best.select("a", F.col("id").alias("b")))
     groups = components(links)
-    grouped = shared.select("part", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
-    grouped = grouped.join(mixed, "part", "left_semi")
-    other = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("part", "id", "n", "component")))
-    meet = (grouped.part == other.part_b) & (F.col("component") < F.col("component_b")) & alike("n", "n_b")
-    rest = grouped.join(other, meet).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-    groups = components(links.unionByName(linked(rest)))
+    grouped = shared.select("part", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = components(links.unionByName(linked(near_pairs(grouped, described, percent))))
     by_class = classes.select("mark", "id").join(groups, "id", "left").select("mark", F.coalesce("component", "id").alias("found"))
     return described.select("doc_id", "n", "mark").join(by_class, "mark", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id"))
