@@ -17,6 +17,17 @@ def topic(spark, dump, folder, segments=4):
     return lambda: common.file_feed(spark, folder, max_files_per_trigger=1)
 
 
+def test_several_tasks_share_a_file_of_a_large_range(spark, scratch_dir):
+    # Made-up payloads that hardly compress.
+    payload = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(10)])
+    dump = spark.range(30_000).select(F.col("id").alias("msg_offset"), F.lit(0).alias("topic_partition"), F.col("id").alias("msg_key"),
+                                      F.timestamp_seconds("id").alias("published_at"), payload.cast("string").alias("payload"))
+    common.write_segments(dump, f"{scratch_dir}/topic", 1)
+    read = spark.read.schema(common.FEED_SCHEMA).parquet(f"{scratch_dir}/topic")
+    counts = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 30_000 and len(counts) > 1
+
+
 def test_segments_hold_every_message_in_offset_order(spark, medium_dir, scratch_dir):
     dump = tables.load(spark, medium_dir, tables.TOPIC_DUMP)
     stream = topic(spark, dump, f"{scratch_dir}/topic", 5)
