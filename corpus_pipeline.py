@@ -10,7 +10,7 @@ from threadscope.llm.language import UNKNOWN, fit_language_model, identify
 from threadscope.llm.line_dedup import dedup_lines
 from threadscope.llm.packing import pack
 from threadscope.llm.similar_documents import similar_documents
-from threadscope.llm.tables import row_key, shared_folder, table, written
+from threadscope.llm.tables import chosen_keys, row_key, shared_folder, table, written
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +43,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     members = written(rows.groupBy(*key, F.col("doc_id").isNull().alias("unnamed")).agg(F.count("*").alias("n")).join(groups, "_k2"))
     order = F.struct("unnamed", *key)
     first = members.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
-    others = members.join(first, "component").where(order != F.col("first")).select(key)
-    repeated = members.where("n > 1").select(key)
+    others = chosen_keys(members.join(first, "component").where(order != F.col("first")).select(key))
+    repeated = chosen_keys(members.where("n > 1").select(key))
     left = rows.join(others, key, "left_anti")
     return left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns)
 
@@ -53,7 +53,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
     """Documents that contain no benchmark item."""
     rows = docs.withColumn("_key", row_key()[1])
     leaks = find_leaks(rows.select(F.col("_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    return rows.join(chosen_keys(leaks.select(F.col("doc_id").alias("_key")).distinct()), "_key", "left_anti").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Samples of very large classes, and the pipeline's language stage."""
+"""Samples of very large classes, and single stages of the pipeline."""
 
 import corpus_pipeline
 from threadscope.llm.tables import GRAIN, sample_per_class, share_of_draws
@@ -19,3 +19,19 @@ def test_language_stage_keeps_a_corpus_without_labels(spark):
     assert corpus_pipeline.in_known_language(spark, docs, "").count() == 5
     labelled = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], docs.schema)
     assert sorted(r.doc_id for r in corpus_pipeline.in_known_language(spark, labelled, "").collect()) == [0, 1, 2]
+
+
+def test_texts_stay_in_place_when_few_documents_go(spark, scratch_dir):
+    text = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon"
+    docs = spark.createDataFrame([(1, text), (2, text), (2, text), (3, f"so {text} today"), (4, "nothing of that"), (4, "nothing of that")], "doc_id long, text string")
+    spark.createDataFrame([(1, text)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for stage, left in ((corpus_pipeline.without_benchmark_items, [4, 4]), (corpus_pipeline.one_of_each_group, [1, 4])):
+            rows = stage(spark, docs, scratch_dir)
+            assert sorted(r.doc_id for r in rows.collect()) == left
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

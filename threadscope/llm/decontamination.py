@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm.tables import row_key, table
+from threadscope.llm.tables import chosen_keys, row_key, table, written
 
 #: Units that follow a number.
 UNITS = ("mm cm m km in ft yd mi miles meters metres kilometers kilometres g kg mg lb lbs oz grams kilograms pounds "
@@ -90,7 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int
     places = texts.select("k1", "k2", *parts(F.col("text"))).select(
         "k1", "k2", F.explode(F.expr(f"concat({', '.join([_windows(window, longer, step), *wholes])})")).alias("w")).select("k1", "k2", "w.hash", "w.at")
     hits = places.join(F.broadcast(asked) if few else asked, "hash").select("k1", "k2", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-    laid = hits.distinct().join(texts.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
+    hits = written(hits.distinct())
+    hit = texts.join(chosen_keys(hits.select("k1", "k2").distinct()), ["k1", "k2"], "left_semi")
+    laid = hits.join(hit.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
         "doc_id", "item_id", "start", *(c.alias(name) for c, name in zip(parts(F.col("text")), ("given", "there")))).join(items, "item_id")
     pairs = F.expr("""filter(transform(words, (w, i) -> if(start + i between 0 and size(there) - 1 and there[int(start + i)] = w,
         struct(w as kind, raw[i] as asked, given[int(start + i)] as given), null)), x -> x is not null)""")
