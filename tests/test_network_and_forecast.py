@@ -28,6 +28,14 @@ def test_influence_equals_the_exact_solution(spark, edges):
     assert {r.user_id: r.influence for r in got.collect()} == pytest.approx(exact_influence(edges), rel=1e-3)
 
 
+def test_users_who_answer_themselves_need_few_steps(spark, monkeypatch):
+    edges, written, cut = [(1, 1, 99), (1, 2, 1), (2, 1, 1)], [], network.cut_lineage
+    monkeypatch.setattr(network, "cut_lineage", lambda df: written.append(df) or cut(df))
+    got = network.influence_scores(spark.createDataFrame(edges, "from_user_id long, to_user_id long, replies long"))
+    assert {r.user_id: r.influence for r in got.collect()} == pytest.approx(exact_influence(edges), rel=1e-3)
+    assert len(written) <= 6
+
+
 def test_no_replies_give_no_influence(spark):
     none = spark.createDataFrame([], "from_user_id long, to_user_id long, replies long")
     assert network.influence_scores(none).count() == 0
