@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadscope.plans import activity, articles, influence, reports
 from threadscope.sources import feed, outputs, tables
-from threadscope.streaming import clean_copy, common, ingest, report_lines
+from threadscope.streaming import clean_copy, common, ingest, live, report_lines
 from threadscope.streaming.influence import contribution_rows
 from tests.test_streaming import stop_after_first_batch
 
@@ -28,6 +28,14 @@ def test_several_tasks_share_a_file_of_a_large_range(spark, scratch_dir):
     assert sum(counts) == 30_000 and len(counts) > 1
 
 
+def test_all_cores_decode_a_small_range(spark, small_dir, scratch_dir):
+    tasks = []
+    common.run_available([live._topic(spark, small_dir, scratch_dir, batches=1).writeStream.foreachBatch(
+        lambda batch, n: tasks.append(batch.select(F.spark_partition_id()).distinct().count()))
+        .option("checkpointLocation", f"{scratch_dir}/c").trigger(availableNow=True).start()])
+    assert tasks and min(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_segments_hold_every_message_in_offset_order(spark, medium_dir, scratch_dir):
     dump = tables.load(spark, medium_dir, tables.TOPIC_DUMP)
     stream = topic(spark, dump, f"{scratch_dir}/topic", 5)
