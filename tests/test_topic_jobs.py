@@ -36,6 +36,13 @@ def test_all_cores_decode_a_small_range(spark, small_dir, scratch_dir):
     assert tasks and min(tasks) == spark.sparkContext.defaultParallelism
 
 
+def test_late_rows_decode_the_topic_once(spark, small_dir, monkeypatch):
+    decoded, accepted = [], feed.accepted
+    monkeypatch.setattr(feed, "accepted", lambda raw, *args, **more: decoded.append(raw) or accepted(raw, *args, **more))
+    live.stream_late_rows(spark, small_dir).collect()
+    assert len(decoded) == 1 and decoded[0].isStreaming
+
+
 def test_segments_hold_every_message_in_offset_order(spark, medium_dir, scratch_dir):
     dump = tables.load(spark, medium_dir, tables.TOPIC_DUMP)
     stream = topic(spark, dump, f"{scratch_dir}/topic", 5)
