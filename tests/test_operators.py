@@ -142,6 +142,19 @@ def test_numbers_and_messages_are_read_to_their_end(spark):
     assert [r[0] for r in payloads.select(reject_reason()).collect()] == [None, "invalid", "invalid"]
 
 
+def test_fields_of_an_accepted_message_are_read_together(spark):
+    from threadscope.sources import feed
+
+    # made-up payloads: a usual one, an empty one, a number sent as text and one beyond its range
+    sent = ['{"articleId":"a","commentID":3,"createDate":1500,"depth":1,"editorsSelection":true,"userID":-1}', "{}", '{"depth":"1"}', '{"depth":2147483648}']
+    raw = spark.createDataFrame([(n, 0, p) for n, p in enumerate(sent)], "msg_offset long, topic_partition int, payload string")
+    got = feed.accepted(raw)
+    assert [(r.msg_offset, r.article_id, r.comment_id, r.created_at.microsecond, r.depth, r.editors_selection, r.user_id)
+            for r in got.orderBy("msg_offset").collect()] == [(0, "a", 3, 500_000, 1, True, None), (1, None, 0, 0, 0, False, 0)]
+    reads = [line for line in got._jdf.queryExecution().analyzed().toString().splitlines() if "inline(" in line]
+    assert len(reads) == 1 and "variant_get" not in reads[0]
+
+
 def test_replayed_batch_runs_again_but_is_written_once(spark, scratch_dir):
     from threadscope.streaming.common import batch_writer
 
