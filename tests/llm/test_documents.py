@@ -1,6 +1,7 @@
 """Operators on documents against plain readings of what they promise."""
 
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -82,6 +83,18 @@ def test_overlap_search_equals_set_similarity():
     assert similar_documents.t_occurrence(query, sets, 80).tolist() == alike and 0 < sum(alike) < len(sets)
 
 
+def test_shingles_take_no_memory_for_words_seen_before():
+    shingles = similar_documents.Shingles(5)
+    shingles.of("some words to begin with")
+    tracemalloc.start()
+    try:
+        for i in range(0, 200_000, 1000):
+            assert len(shingles.of(" ".join(f"word{n}" for n in range(i, i + 1000)))) == 996
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_similar_sets_share_a_part_and_sets_with_common_phrases_do_not():
     rng = np.random.default_rng(5)
     common = rng.integers(0, 4, 1 << similar_documents.CELL_BITS).astype(np.uint8)

@@ -37,23 +37,16 @@ BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 62, 64).astype(np.uint64) | np.uint64(1)
 
 
-class _Hashes(dict):
-    """Hashes of words, worked out when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        found = self[word] = xxh3_64_intdigest(word)
-        return found
-
-
 class Shingles:
-    """Sorted distinct 64-bit hashes of the word shingles of texts; remembers words' hashes."""
+    """Sorted distinct 64-bit hashes of the word shingles of texts.
+
+    Words are hashed each time they occur: that is faster than looking them up among those seen before.
+    """
 
-    def __init__(self, words: int, limit: int = 500_000):
+    def __init__(self, words: int):
         from xxhash import xxh3_64_intdigest
 
-        self.words, self.limit, self.hash, self.known = words, limit, xxh3_64_intdigest, _Hashes()
+        self.words, self.hash = words, xxh3_64_intdigest
 
     def of(self, text: str | None) -> np.ndarray:
         """Words are runs of non-space characters with A-Z lower-cased; fewer than a shingle count as one."""
@@ -62,9 +55,7 @@ class Shingles:
             return np.zeros(0, np.uint64)
         if len(words) < self.words:
             return np.array([self.hash(b" ".join(words), 1)], np.uint64)
-        if len(self.known) > self.limit:
-            self.known.clear()
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(self.hash, words), np.uint64, len(words))
         size = len(words) - self.words + 1
         return np.unique(sum(hashes[i:i + size] * _FACTORS[i] for i in range(self.words)))
 
