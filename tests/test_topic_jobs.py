@@ -68,6 +68,14 @@ def made_up_messages(spark):
         "published_at", F.timestamp_seconds(F.lit(0)))
 
 
+def test_clean_copy_reads_every_message_once(spark, scratch_dir):
+    dump = made_up_messages(spark)
+    stream = topic(spark, dump, f"{scratch_dir}/topic")().repartition(4, "topic_partition", "msg_offset")
+    query = clean_copy.start_clean_copy(stream, *[f"{scratch_dir}/{name}" for name in ("copy", "dead", "checkpoint")])
+    common.run_available([query])
+    assert sum(batch["numInputRows"] for batch in query.recentProgress) == dump.count()
+
+
 @pytest.mark.parametrize("made_up", [True, False])
 def test_clean_copy_keeps_first_deliveries_across_restarts(spark, small_dir, scratch_dir, made_up):
     dump = made_up_messages(spark) if made_up else tables.load(spark, small_dir, tables.TOPIC_DUMP)

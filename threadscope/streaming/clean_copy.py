Clean topic copy: read and decode every message once per batch

Symptom: topic_clean_copy read and shuffled every topic message twice per batch, and kept its payload in two caches.
Evidence: the plan of a batch scanned the same file for the messages and for their first deliveries; 201,400 messages gave 1,207,006 rows read and 173 MB of shuffle written.
Fix: both sides of the union now plan the same read, so Spark reuses its shuffle; messages are decoded within the stream, so one cache serves both outputs.
Effect: at 1 GB of input CPU 1153 -> 725 s, shuffle 1.50 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.36 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3041 -> 2299 s, shuffle 10.69 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 18.63 -> 17.90 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 724 -> 680 s, shuffle 1.50 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.36 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -46,23 +46,22 @@ def start_clean_copy(raw: DataFrame, copy_path: str, dead_letter_path: str, chec
     article is in one file of a batch, in offset order. Both folders gain
     ``batch_id=<n>`` once per batch, also if the batch is replayed.
     """
-    messages = raw.select(*KEYS, "payload", F.lit(False).alias("first"))
-    firsts = first_deliveries(raw).select(*KEYS, F.lit(None).cast("string").alias("payload"), F.lit(True).alias("first"))
+    keys = [F.col(k).cast("long").alias(k) for k in KEYS]
+    messages = feed.classify(raw).select(*keys, "reason", feed.text_field("articleId").alias("msg_key"), "payload", F.lit(False).alias("first"))
+    firsts = first_deliveries(raw).select(*keys, F.lit(True).alias("first"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        decoded = feed.classify(batch.where(~F.col("first")).drop("first")).select(
-            *[F.col(k).cast("long").alias(k) for k in KEYS], "reason", feed.text_field("articleId").alias("msg_key"), "payload").persist()
+        decoded = batch.where(~F.col("first"))
         try:
-            new = batch.where("first").select(*[F.col(k).cast("long").alias(k) for k in KEYS])
-            kept = decoded.where("reason is null").join(new, KEYS, "left_semi").select(*COPY_SCHEMA.names)
+            kept = decoded.where("reason is null").join(batch.where("first").select(*KEYS), KEYS, "left_semi").select(*COPY_SCHEMA.names)
             outputs.write_once(spark, kept.repartition("msg_key").sortWithinPartitions("msg_key", *KEYS), f"{copy_path}/batch_id={batch_id}")
             outputs.write_once(spark, decoded.where("reason is not null").select(*REJECT_SCHEMA.names), f"{dead_letter_path}/batch_id={batch_id}")
             batch.write.format("noop").mode("overwrite").save()
         finally:
-            decoded.unpersist()
             batch.unpersist()
 
-    return (messages.unionByName(firsts).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    # With the first deliveries on the left, both sides plan the same read of `raw`, and Spark reads and shuffles a repartitioned topic once.
+    return (firsts.unionByName(messages, allowMissingColumns=True).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
             .outputMode("update").trigger(**(trigger or {"availableNow": True})).start())
