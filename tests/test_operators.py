@@ -28,6 +28,19 @@ def test_prefix_max_and_ordinal_match_brute_force(spark):
                 best = v if best is None else max(best, v)
 
 
+def test_ordinal_moves_rows_once_and_in_order(spark):
+    # Made-up rows: a long group, many short ones, repeated rows, and rows that lack their group or their place.
+    rows = [("b", n) for n in range(5, 300, 3)] + [(f"c{n:02}", 7) for n in range(60)] + [("a", 1), ("a", 9), ("a", 9), (None, 3), ("a", None), (None, None)]
+    got = ordered.ordinal(spark.createDataFrame(rows, "scope string, seq bigint"), ["scope"], "seq", "pos", block_size=16)
+    assert got._jdf.queryExecution().executedPlan().toString().count("- Exchange") == 1
+    found = [tuple(r) for r in got.collect()]
+    known = sorted(r for r in rows if None not in r)
+    assert found[:len(known)] == [(*r, i - [s for s, _ in known].index(r[0]) + 1) for i, r in enumerate(known)]
+    assert len(found) == len(rows) and {r[2] for r in found[len(known):]} == {None}
+    empty = ordered.ordinal(spark.createDataFrame([], "scope string, seq bigint"), ["scope"], "seq", "pos")
+    assert empty.collect() == []
+
+
 def test_rollup_equals_direct_sliding_windows(spark):
     rnd = random.Random(11)
     base = 1514764800000

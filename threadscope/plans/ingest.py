@@ -25,10 +25,8 @@ def publish_messages(typed: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Write messages as JSON lines to a new message folder, in file order."""
-    (messages.repartitionByRange("file_name", "line_no")
-     .sortWithinPartitions("file_name", "line_no")
-     .write.mode("errorifexists").json(path))
+    """Write the messages of :func:`publish_messages` as JSON lines to a new message folder, in their order."""
+    messages.write.mode("errorifexists").json(path)
 
 
 def send_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
